@@ -108,3 +108,88 @@ def top_rents(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     c = cleaned(spark, data_dir).filter(F.col("price").isNotNull())
     top = c.orderBy(F.desc("price"), F.asc("id")).limit(n).select("id", "price", "propertyType", "bedrooms")
     return top.select(F.row_number().over(Window.orderBy(F.desc("price"), F.asc("id"))).cast("int").alias("rank"), "*")
+
+
+def _on_cleaned(tail: str) -> str:
+    from rentscope.plans.cleaning import CLEANED_LISTINGS_SQL
+
+    return f"WITH cleaned AS ({CLEANED_LISTINGS_SQL})\n{tail}"
+
+
+# DuckDB statements over a `listing_snapshots` view, used to check the Spark jobs above.
+CATEGORY_COUNTS_SQL = _on_cleaned("""
+, stacked AS (
+  SELECT 'propertyType' AS "column", propertyType AS value FROM cleaned UNION ALL
+  SELECT 'furnishType', furnishType FROM cleaned UNION ALL
+  SELECT 'letType', letType FROM cleaned UNION ALL
+  SELECT 'listingUpdateReason', listingUpdateReason FROM cleaned UNION ALL
+  SELECT 'councilTaxBand', councilTaxBand FROM cleaned
+), counts AS (SELECT "column", value, count(*) AS count FROM stacked WHERE value IS NOT NULL GROUP BY ALL)
+SELECT "column", value, count, count / sum(count) OVER (PARTITION BY "column") AS share FROM counts
+""")
+
+PREDICATE_SHARES_SQL = _on_cleaned("""
+, one AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE price >= 10000) AS price_10000_plus,
+    count(*) FILTER (WHERE distance_to_station1 > 2) AS far_station,
+    count(*) FILTER (WHERE bedrooms > 8) AS many_bedrooms,
+    count(*) FILTER (WHERE bathrooms > 6) AS many_bathrooms,
+    count(*) FILTER (WHERE deposit) AS has_deposit,
+    count(*) FILTER (WHERE listingUpdateReason = 'price_reduced') AS price_reduced
+  FROM cleaned
+)
+SELECT c AS condition, r AS rows, total, CASE WHEN total = 0 THEN 0.0 ELSE r / total END AS share
+FROM one, (VALUES ('price_10000_plus'), ('far_station'), ('many_bedrooms'), ('many_bathrooms'), ('has_deposit'), ('price_reduced')) v(c),
+LATERAL (SELECT CASE c WHEN 'price_10000_plus' THEN price_10000_plus WHEN 'far_station' THEN far_station
+  WHEN 'many_bedrooms' THEN many_bedrooms WHEN 'many_bathrooms' THEN many_bathrooms WHEN 'has_deposit' THEN has_deposit
+  ELSE price_reduced END AS r)
+""")
+
+STATION_CARDINALITY_SQL = _on_cleaned("""
+SELECT 1 AS slot, count(DISTINCT station_name1) + max(CASE WHEN station_name1 IS NULL THEN 1 ELSE 0 END) AS distinct_names FROM cleaned
+UNION ALL SELECT 2, count(DISTINCT station_name2) + max(CASE WHEN station_name2 IS NULL THEN 1 ELSE 0 END) FROM cleaned
+UNION ALL SELECT 3, count(DISTINCT station_name3) + max(CASE WHEN station_name3 IS NULL THEN 1 ELSE 0 END) FROM cleaned
+""")
+
+STATION_TYPE_SET_SQL = _on_cleaned("""
+, elems AS (
+  SELECT id, unnest(coalesce(station_type1, []) || coalesce(station_type2, []) || coalesce(station_type3, [])) AS station_type FROM cleaned
+)
+SELECT station_type, count(DISTINCT id) AS listings FROM elems WHERE station_type IS NOT NULL GROUP BY station_type
+""")
+
+STATION_CUMULATIVE_SHARE_SQL = _on_cleaned("""
+, counts AS (SELECT station_name1 AS station, count(*) AS listings FROM cleaned WHERE station_name1 IS NOT NULL GROUP BY 1)
+SELECT station, listings, CAST(row_number() OVER (ORDER BY listings DESC, station) AS INTEGER) AS rank,
+  sum(listings) OVER (ORDER BY listings DESC, station ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(listings) OVER () AS cumulative_share
+FROM counts
+""")
+
+REDUCED_LISTINGS_SQL = _on_cleaned("""
+SELECT id, addedOn, listingUpdateReason, listingUpdateDate FROM cleaned
+WHERE len(regexp_extract_all(addedOn, '\\S+')) = 2 AND listingUpdateReason = 'price_reduced'
+""")
+
+ADDRESS_PARTS_SQL = _on_cleaned("""
+SELECT id, CAST(generate_subscripts(string_split(displayAddress, ','), 1) - 1 AS INTEGER) AS pos,
+  unnest(string_split(displayAddress, ',')) AS part
+FROM cleaned WHERE displayAddress IS NOT NULL
+""")
+
+TOP_RENTS_SQL = _on_cleaned("""
+SELECT CAST(row_number() OVER (ORDER BY price DESC, id) AS INTEGER) AS rank, id, price, propertyType, bedrooms
+FROM cleaned WHERE price IS NOT NULL ORDER BY price DESC, id LIMIT 10
+""")
+
+DESCRIBE_NUMERIC_SQL = _on_cleaned("""
+, stacked AS (
+  SELECT c AS "column", CAST(v AS DOUBLE) AS value FROM cleaned,
+  LATERAL (VALUES ('price', price::DOUBLE), ('bedrooms', bedrooms), ('bathrooms', bathrooms), ('sizeSqFeetMin', sizeSqFeetMin),
+    ('sizeSqFeetMax', sizeSqFeetMax), ('latitude', latitude), ('longitude', longitude), ('distance_to_station1', distance_to_station1),
+    ('distance_to_station2', distance_to_station2), ('distance_to_station3', distance_to_station3)) t(c, v)
+)
+SELECT "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+  quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM stacked GROUP BY "column"
+""")
