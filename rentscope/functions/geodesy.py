@@ -70,9 +70,9 @@ def with_vincenty_miles(df: DataFrame, lat: str, lon: str, out: str, lat0: float
         sin_sigma = F.sqrt((cu2 * sl) ** 2 + (F.lit(cu1) * su2 - F.lit(su1) * cu2 * cl) ** 2)
         cos_sigma = F.lit(su1) * su2 + F.lit(cu1) * cu2 * cl
         sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = F.lit(cu1) * cu2 * sl / sin_sigma
+        sin_alpha = F.coalesce(F.try_divide(F.lit(cu1) * cu2 * sl, sin_sigma), F.lit(0.0))
         cos2_alpha = 1 - sin_alpha * sin_alpha
-        cos2sm = F.when(cos2_alpha == 0, F.lit(0.0)).otherwise(cos_sigma - 2 * F.lit(su1) * su2 / cos2_alpha)
+        cos2sm = F.coalesce(cos_sigma - 2 * F.lit(su1) * F.try_divide(su2, cos2_alpha), F.lit(0.0))
         return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos2sm
 
     def step(lam, _i):
@@ -91,11 +91,11 @@ def with_vincenty_miles(df: DataFrame, lat: str, lon: str, out: str, lat0: float
     ss, cs = c("_v_ss"), c("_v_cs")
     step3 = step2.withColumns({
         "_v_sigma": F.atan2(ss, cs),
-        "_v_c2a": 1 - (F.lit(cu1) * cu2 * sl / ss) ** 2,
+        "_v_c2a": 1 - F.coalesce(F.try_divide(F.lit(cu1) * cu2 * sl, ss), F.lit(0.0)) ** 2,
     })
     c2a = c("_v_c2a")
     step4 = step3.withColumns({
-        "_v_c2sm": F.when(c2a == 0, F.lit(0.0)).otherwise(cs - 2 * F.lit(su1) * su2 / c2a),
+        "_v_c2sm": F.coalesce(cs - 2 * F.lit(su1) * F.try_divide(su2, c2a), F.lit(0.0)),
         "_v_usq": c2a * F.lit((a * a - b * b) / (b * b)),
     })
     usq, c2sm = c("_v_usq"), c("_v_c2sm")

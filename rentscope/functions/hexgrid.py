@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.functions.geodesy import CENTRE_LAT, CENTRE_LON
@@ -41,6 +41,16 @@ def lat_of(y: Column) -> Column:
     return y / F.lit(METRES_PER_DEG_LAT) + F.lit(CENTRE_LAT)
 
 
+def lon_of_value(x: float) -> float:
+    """Longitude of a plane x (plain number)."""
+    return x / METRES_PER_DEG_LON + CENTRE_LON
+
+
+def lat_of_value(y: float) -> float:
+    """Latitude of a plane y (plain number)."""
+    return y / METRES_PER_DEG_LAT + CENTRE_LAT
+
+
 def centre_x(q: Column, r: Column, edge: float = EDGE_M) -> Column:
     return F.lit(edge * SQRT3) * (q + r / 2.0)
 
@@ -61,23 +71,27 @@ def rounded_cell(x: Column, y: Column, edge: float = EDGE_M) -> Column:
     return F.struct(q.cast("bigint").alias("q"), r.cast("bigint").alias("r"))
 
 
-def nearest_cell(x: Column, y: Column, edge: float = EDGE_M) -> Column:
-    """The cell whose centre is nearest to the plane point, as struct(q, r).
+def with_nearest_cell(df: DataFrame, x: Column, y: Column, out: str = "cell", edge: float = EDGE_M) -> DataFrame:
+    """Adds ``out`` = struct(q, r): the cell whose centre is nearest to the plane point.
 
-    Ties go to the smaller q, then r: the rounded cell and its six
-    neighbours are compared on (squared distance, q, r).
+    Ties go to the smaller q, then r: the cube-rounded cell and its six
+    neighbours are compared on (squared distance, q, r). The plane point and
+    the rounded cell are materialised first so each is computed once.
     """
-    base = rounded_cell(x, y, edge)
+    staged = df.withColumns({"_hx": x, "_hy": y})
+    staged = staged.withColumn("_hc", rounded_cell(F.col("_hx"), F.col("_hy"), edge))
+    base, px, py = F.col("_hc"), F.col("_hx"), F.col("_hy")
     cands = F.array(*[
         F.struct(
-            ((centre_x(base.q + dq, base.r + dr, edge) - x) ** 2 + (centre_y(base.r + dr, edge) - y) ** 2).alias("d"),
+            ((centre_x(base.q + dq, base.r + dr, edge) - px) ** 2 + (centre_y(base.r + dr, edge) - py) ** 2).alias("d"),
             (base.q + dq).alias("q"),
             (base.r + dr).alias("r"),
         )
         for dq, dr in NEIGHBOURHOOD
     ])
-    best = F.array_min(cands)
-    return F.struct(best.q.alias("q"), best.r.alias("r"))
+    staged = staged.withColumn("_hb", F.array_min(cands))
+    return staged.withColumn(out, F.when(F.col("_hc").isNotNull(), F.struct(F.col("_hb.q").alias("q"), F.col("_hb.r").alias("r")))).drop(
+        "_hx", "_hy", "_hc", "_hb")
 
 
 def neighbourhood(cell: Column) -> Column:

@@ -106,7 +106,7 @@ def point_in_polygon(
         & (py >= F.least(y1, y2)) & (py <= F.greatest(y1, y2))
     )
     straddles = (y1 > py) != (y2 > py)
-    crosses = straddles & (px < x1 + (py - y1) * (x2 - x1) / (y2 - y1))
+    crosses = straddles & (px < x1 + F.try_divide((py - y1) * (x2 - x1), y2 - y1))
     rings = cand.groupBy(*pkeys, *part_keys, "ring").agg(
         F.max(on_edge.cast("int")).alias("on"),
         (F.sum(crosses.cast("int")) % 2).alias("odd"),
@@ -231,7 +231,8 @@ def cells_meeting_polygons(cells: DataFrame, layer: DataFrame, key: str, edge: f
     t = F.col("_i") / F.col("_n")
     sx = F.col("ax") + t * (F.col("bx") - F.col("ax"))
     sy = F.col("ay") + t * (F.col("by") - F.col("ay"))
-    cand = samples.select(key, "ax", "ay", "bx", "by", F.explode(H.neighbourhood(H.rounded_cell(sx, sy, edge))).alias("c")).select(
+    rounded = samples.select(key, "ax", "ay", "bx", "by", H.rounded_cell(sx, sy, edge).alias("_rc"))
+    cand = rounded.select(key, "ax", "ay", "bx", "by", F.explode(H.neighbourhood(F.col("_rc"))).alias("c")).select(
         key, "ax", "ay", "bx", "by", F.col("c.q").alias("q"), F.col("c.r").alias("r")).distinct()
     cell_keys = F.broadcast(cells.select("hex_id", "q", "r"))
     by_edge = cand.join(cell_keys, ["q", "r"]).filter(

@@ -151,9 +151,10 @@ def hex_cell_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_of_listing(df: DataFrame) -> DataFrame:
     """Adds q, r of the cell holding each listing's point (null without coordinates)."""
-    cell = H.nearest_cell(H.plane_x(F.col("longitude")), H.plane_y(F.col("latitude")))
     has = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    return df.withColumn("_cell", F.when(has, cell)).withColumn("q", F.col("_cell.q")).withColumn("r", F.col("_cell.r")).drop("_cell")
+    x = F.when(has, H.plane_x(F.col("longitude")))
+    y = F.when(has, H.plane_y(F.col("latitude")))
+    return H.with_nearest_cell(df, x, y, "_cell").withColumn("q", F.col("_cell.q")).withColumn("r", F.col("_cell.r")).drop("_cell")
 
 
 def listing_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:

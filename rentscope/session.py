@@ -37,14 +37,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stage tables, model files and store versions go here so that any executor
-    can read them after another one is lost. The setting is required: a
-    machine-local default would break on a cluster.
+    can read them after another one is lost. Without that setting the
+    session's warehouse folder (shared storage on a cluster) is used, never
+    a machine-local temporary folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stage jobs")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_rentscope_work"
     return str(path).rstrip("/")
 
 
