@@ -87,8 +87,8 @@ def split_quotas(sizes: DataFrame, stratum: str, fraction: float) -> DataFrame:
     everything = Window.partitionBy(F.lit(1))
     order = Window.orderBy(F.desc("rem"), F.asc(stratum))
     ranked = base.withColumns({
-        "N": F.sum("n").over(everything), "FL": F.sum("fl").over(everything), "_r": F.row_number().over(order)})
-    extra = F.ceil(F.round(F.col("N") * F.lit(fraction), 9)) - F.col("FL")
+        "_total": F.sum("n").over(everything), "_floors": F.sum("fl").over(everything), "_r": F.row_number().over(order)})
+    extra = F.ceil(F.round(F.col("_total") * F.lit(fraction), 9)) - F.col("_floors")
     return ranked.select(stratum, "n", (F.col("fl") + F.when(F.col("_r") <= extra, 1).otherwise(0)).alias("quota"))
 
 
