@@ -93,7 +93,8 @@ def point_in_polygon(
         .filter(F.col("_px").isNotNull() & F.col("_py").isNotNull() & ~F.isnan("_px") & ~F.isnan("_py"))
         .withColumn("band", F.floor(F.col("_py") / band))
     )
-    edges = _maybe_broadcast(banded_edges(polygon_edges(layer, part_keys), band), broadcast_limit)
+    edges = banded_edges(polygon_edges(layer, part_keys), band)
+    edges = _maybe_broadcast(edges, broadcast_limit)
     cand = pts.join(edges, "band").filter(
         (F.col("_px") >= F.col("bx0")) & (F.col("_px") <= F.col("bx1")) & (F.col("_py") >= F.col("by0")) & (F.col("_py") <= F.col("by1"))
     )

@@ -105,9 +105,10 @@ def hex_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The cells and both layers are each read by several joins below; keep them instead of recomputing.
     cells = _cells(spark, data_dir).persist()
-    noise = noise_layer(spark, data_dir)
-    zones = zone_layer(spark, data_dir)
+    noise = noise_layer(spark, data_dir).persist()
+    zones = zone_layer(spark, data_dir).persist()
     npairs = S.cells_meeting_polygons(cells, noise.select("noise_id", "rings"), "noise_id").join(noise.select("noise_id", "NoiseClass"), "noise_id")
     zpairs = S.cells_meeting_polygons(cells, zones.select("placemark_id", "rings"), "placemark_id").join(zones.select("placemark_id", "Name"), "placemark_id")
     loudest = npairs.groupBy("hex_id").agg(F.max(F.coalesce(F.col("NoiseClass"), F.lit("0"))).alias("NoiseClass"))
