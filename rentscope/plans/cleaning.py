@@ -13,6 +13,17 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_listings(read_snapshots(spark, data_dir))
 
 
+def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table as a saved stage: built once per input, then read back by every job that uses it.
+
+    Jobs that use the cleaned rows in several branches read this table, so
+    the dedupe and cleaning run once and each branch is a pruned scan.
+    """
+    from rentscope.session import saved_stage
+
+    return saved_stage(spark, "cleaned", cleaned_inputs(data_dir), lambda: cleaned(spark, data_dir))
+
+
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned, typed row per listing from every scrape item of the folder."""
     return cleaned(spark, data_dir)

@@ -9,7 +9,7 @@ from rentscope.functions import hexgrid as H
 from rentscope.functions.geodesy import bearing_from, with_vincenty_miles
 from rentscope.functions.parsing import last_token
 from rentscope.operators import spatial as S
-from rentscope.plans.cleaning import cleaned
+from rentscope.plans.cleaning import cleaned_table as cleaned
 from rentscope.session import saved_stage
 from rentscope.sources.schemas import ENRICHED_COLUMNS
 from rentscope.sources.tables import read_table, table_path
@@ -196,9 +196,13 @@ def enrich(cleaned_df: DataFrame, boroughs: DataFrame, zones: DataFrame, cells:
     no borough, zone or covered cell are dropped. Cells are a saved table of
     fixed size (bounded by the borough extent), so they join by broadcast.
     """
-    b = S.attach_polygon_attribute(cleaned_df, boroughs, ["feature_id", "part"], "name", "borough").filter(F.col("borough").isNotNull())
-    z = S.attach_polygon_attribute(cleaned_df, zones, ["placemark_id"], "Name", "zone_name").filter(F.col("zone_name").isNotNull())
-    located = cell_of_listing(cleaned_df).join(b, "id").join(z, "id")
+    both = boroughs.select(F.lit("borough").alias("layer"), F.concat_ws(":", "feature_id", "part").alias("pkey"), F.col("name").alias("label"), "rings") \
+        .unionByName(zones.select(F.lit("zone").alias("layer"), F.col("placemark_id").cast("string").alias("pkey"), F.col("Name").alias("label"), "rings"))
+    hits = S.point_in_polygon(cleaned_df, both.select("layer", "pkey", "rings"), ["layer", "pkey"])
+    labels = hits.join(F.broadcast(both.select("layer", "pkey", "label")), ["layer", "pkey"]).select("id", "layer", "label").distinct()
+    b = labels.filter(F.col("layer") == "borough").select("id", F.col("label").alias("borough"))
+    z = labels.filter(F.col("layer") == "zone").select("id", F.col("label").alias("zone_name"))
+    located = cell_of_listing(cleaned_df).join(b.join(z, "id"), "id")
     with_cells = located.join(F.broadcast(cells.select("q", "r", "hex_id", "NoiseClass", "zone_hex")), ["q", "r"])
     out = with_vincenty_miles(with_cells, "latitude", "longitude", "distance_to_center").withColumns({
         "zone": last_token(F.col("zone_name")),

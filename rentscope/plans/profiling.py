@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentscope.operators import profile as P
 from rentscope.operators.cleaning import dedupe_listings as first_items
 from rentscope.operators.cleaning import flatten_item
-from rentscope.plans.cleaning import cleaned
+from rentscope.plans.cleaning import cleaned_table as cleaned
 from rentscope.plans.geography import MAX_PRICE, MAX_STATION_MILES, processed
 from rentscope.sources.tables import read_snapshots
 
