@@ -3,9 +3,9 @@
 Catalyst has no spatial index, so a point-in-polygon join written as a plain
 condition would be a nested loop. Instead every polygon edge is copied into
 each horizontal band it spans, points join edges of their own band by
-equality, and an even-odd ray cast westward counts crossings per ring. A point
-exactly on an edge (shared borders and vertices included) counts as inside
-the shell and not inside a hole.
+equality, and an even-odd ray cast westward counts crossings over all rings
+of a part (so holes cancel). A point exactly on an edge (shared borders and
+vertices included) is on the polygon's boundary and matches.
 
 Layer schema: one row per polygon part with key columns, attribute columns
 and ``rings`` array<array<struct<x, y>>> (ring 0 the shell, others holes).
@@ -108,15 +108,13 @@ def point_in_polygon(
     )
     straddles = (y1 > py) != (y2 > py)
     crosses = straddles & (px < x1 + F.try_divide((py - y1) * (x2 - x1), y2 - y1))
-    rings = cand.groupBy(*pkeys, *part_keys, "ring").agg(
+    # Even-odd over every ring of the part: a point strictly inside a hole crosses the shell
+    # and the hole an odd number of times each, so the total is even. Boundary points match.
+    parts = cand.groupBy(*pkeys, *part_keys).agg(
         F.max(on_edge.cast("int")).alias("on"),
         (F.sum(crosses.cast("int")) % 2).alias("odd"),
     )
-    parts = rings.groupBy(*pkeys, *part_keys).agg(
-        F.max(F.when(F.col("ring") == 0, (F.col("on") == 1) | (F.col("odd") == 1)).otherwise(False)).alias("in_shell"),
-        F.max(F.when(F.col("ring") > 0, (F.col("on") == 0) & (F.col("odd") == 1)).otherwise(False)).alias("in_hole"),
-    )
-    return parts.filter(F.col("in_shell") & ~F.col("in_hole")).select(*pkeys, *part_keys)
+    return parts.filter((F.col("on") == 1) | (F.col("odd") == 1)).select(*pkeys, *part_keys)
 
 
 def attach_polygon_attribute(
