@@ -120,15 +120,21 @@ def point_in_polygon(
 def attach_polygon_attribute(
     points: DataFrame, layer: DataFrame, part_keys: Sequence[str], attr: str, out: str,
     point_key: str = "id", x: str = "longitude", y: str = "latitude", band: float = 0.01,
+    unique_points: bool = False, keep_unmatched: bool = True,
 ) -> DataFrame:
     """(point key, attribute) for every polygon holding each point; one null row for points in none.
 
-    Several parts with the same attribute (a multi-part borough) give one row.
+    Several parts with the same attribute (a multi-part borough) give one
+    row. ``unique_points`` skips de-duplicating point keys that are already
+    unique; without ``keep_unmatched`` only matches are returned.
     """
     hits = point_in_polygon(points, layer, part_keys, point_key, x, y, band)
     names = layer.select(*part_keys, F.col(attr).alias(out))
-    matched = hits.join(F.broadcast(names) if len(part_keys) else names, list(part_keys)).select(point_key, out).distinct()
-    ids = points.select(point_key).distinct()
+    matched = hits.join(F.broadcast(names), list(part_keys)).select(point_key, out).distinct()
+    if not keep_unmatched:
+        return matched
+    ids = points.select(point_key)
+    ids = ids if unique_points else ids.distinct()
     return ids.join(matched, point_key, "left")
 
 

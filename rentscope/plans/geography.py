@@ -56,20 +56,25 @@ def noise_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every borough holding each cleaned listing's point; one null row for listings in none."""
-    return S.attach_polygon_attribute(cleaned(spark, data_dir), borough_layer(spark, data_dir), ["feature_id", "part"], "name", "borough")
+    return S.attach_polygon_attribute(cleaned(spark, data_dir), borough_layer(spark, data_dir), ["feature_id", "part"], "name", "borough",
+                                      unique_points=True)
 
 
 def listing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fare zone holding each cleaned listing's point; one null row for listings in none."""
-    return S.attach_polygon_attribute(cleaned(spark, data_dir), zone_layer(spark, data_dir), ["placemark_id"], "Name", "zone")
+    return S.attach_polygon_attribute(cleaned(spark, data_dir), zone_layer(spark, data_dir), ["placemark_id"], "Name", "zone",
+                                      unique_points=True)
 
 
 def unzoned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings inside some borough but outside every fare zone, with their least borough."""
-    b = listing_boroughs(spark, data_dir).filter(F.col("borough").isNotNull()).groupBy("id").agg(F.min("borough").alias("borough"))
-    z = listing_zones(spark, data_dir).filter(F.col("zone").isNotNull()).select("id").distinct()
     pts = cleaned(spark, data_dir).select("id", "latitude", "longitude")
-    return b.join(z, "id", "left_anti").join(pts, "id").select("id", "latitude", "longitude", "borough")
+    labels = layer_labels(pts, borough_layer(spark, data_dir), zone_layer(spark, data_dir))
+    per_id = labels.groupBy("id").agg(
+        F.min(F.when(F.col("layer") == "borough", F.col("label"))).alias("borough"),
+        F.max((F.col("layer") == "zone").cast("int")).alias("_zoned"))
+    unzoned = per_id.filter(F.col("borough").isNotNull() & (F.col("_zoned") == 0))
+    return unzoned.join(pts, "id").select("id", "latitude", "longitude", "borough")
 
 
 def listing_distance_bearing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +194,14 @@ def _station_types(col):
     return F.array_sort(F.array_distinct(folded))
 
 
+def layer_labels(points: DataFrame, boroughs: DataFrame, zones: DataFrame) -> DataFrame:
+    """(id, layer, label): every borough name and zone Name holding each point, from one band-join pass."""
+    both = boroughs.select(F.lit("borough").alias("layer"), F.concat_ws(":", "feature_id", "part").alias("pkey"), F.col("name").alias("label"), "rings") \
+        .unionByName(zones.select(F.lit("zone").alias("layer"), F.col("placemark_id").cast("string").alias("pkey"), F.col("Name").alias("label"), "rings"))
+    hits = S.point_in_polygon(points, both.select("layer", "pkey", "rings"), ["layer", "pkey"])
+    return hits.join(F.broadcast(both.select("layer", "pkey", "label")), ["layer", "pkey"]).select("id", "layer", "label").distinct()
+
+
 def enrich(cleaned_df: DataFrame, boroughs: DataFrame, zones: DataFrame, cells: DataFrame) -> DataFrame:
     """Attach borough, zone, centre distance and bearing, and cell attributes; then filter and encode.
 
@@ -196,10 +209,7 @@ def enrich(cleaned_df: DataFrame, boroughs: DataFrame, zones: DataFrame, cells:
     no borough, zone or covered cell are dropped. Cells are a saved table of
     fixed size (bounded by the borough extent), so they join by broadcast.
     """
-    both = boroughs.select(F.lit("borough").alias("layer"), F.concat_ws(":", "feature_id", "part").alias("pkey"), F.col("name").alias("label"), "rings") \
-        .unionByName(zones.select(F.lit("zone").alias("layer"), F.col("placemark_id").cast("string").alias("pkey"), F.col("Name").alias("label"), "rings"))
-    hits = S.point_in_polygon(cleaned_df, both.select("layer", "pkey", "rings"), ["layer", "pkey"])
-    labels = hits.join(F.broadcast(both.select("layer", "pkey", "label")), ["layer", "pkey"]).select("id", "layer", "label").distinct()
+    labels = layer_labels(cleaned_df, boroughs, zones)
     b = labels.filter(F.col("layer") == "borough").select("id", F.col("label").alias("borough"))
     z = labels.filter(F.col("layer") == "zone").select("id", F.col("label").alias("zone_name"))
     located = cell_of_listing(cleaned_df).join(b.join(z, "id"), "id")
@@ -242,18 +252,25 @@ def run_enrich_stage(spark: SparkSession, cleaned_path: str, layers_dir: str, ce
     out.write.mode("overwrite").parquet(output_path)
 
 
-def _rent_summary(matches: DataFrame, key: str, cleaned_df: DataFrame) -> DataFrame:
-    kept = cleaned_df.filter((F.col("distance_to_station1") <= MAX_STATION_MILES) & (F.col("price") < MAX_PRICE)).select("id", "price")
-    rows = matches.filter(F.col(key).isNotNull()).join(kept, "id")
+def _kept_for_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The outlier filters are per listing, so they run before the spatial match and shrink it.
+    return cleaned(spark, data_dir).filter((F.col("distance_to_station1") <= MAX_STATION_MILES) & (F.col("price") < MAX_PRICE)).select(
+        "id", "price", "latitude", "longitude")
+
+
+def _rent_summary(kept: DataFrame, layer: DataFrame, part_keys: list[str], attr: str, key: str) -> DataFrame:
+    matches = S.attach_polygon_attribute(kept, layer, part_keys, attr, key, keep_unmatched=False)
+    rows = matches.join(kept.select("id", "price"), "id")
+    # Rents are whole pounds under the cap, so the exact median holds at most one count per pound value.
     return rows.groupBy(key).agg(F.count_distinct("id").alias("listings"), F.median(F.col("price").cast("double")).alias("median_price"))
 
 
 def borough_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing count and median monthly rent per borough, after cleaning and outlier filters."""
-    return _rent_summary(listing_boroughs(spark, data_dir), "borough", cleaned(spark, data_dir))
+    return _rent_summary(_kept_for_rents(spark, data_dir), borough_layer(spark, data_dir), ["feature_id", "part"], "name", "borough")
 
 
 def zone_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing count and median monthly rent per fare zone, after cleaning and outlier filters."""
-    return _rent_summary(listing_zones(spark, data_dir), "zone", cleaned(spark, data_dir))
+    return _rent_summary(_kept_for_rents(spark, data_dir), zone_layer(spark, data_dir), ["placemark_id"], "Name", "zone")
 
