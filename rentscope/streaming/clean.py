@@ -27,16 +27,30 @@ def _seen_before(spark: SparkSession, seen_root: str, epoch: int) -> DataFrame |
     return seen.filter(F.col("epoch") < epoch).select("id")
 
 
-def clean_micro_batch(spark: SparkSession, out_root: str, seen_root: str):
-    """The ``foreachBatch`` function: decide new ids, clean their first items and append them."""
+# Largest number of ids in one micro-batch that is broadcast to filter the seen-id state.
+BROADCAST_BATCH_IDS = 2_000_000
+
+
+def clean_micro_batch(spark: SparkSession, out_root: str, seen_root: str, broadcast_ids: int = BROADCAST_BATCH_IDS):
+    """The ``foreachBatch`` function: decide new ids, clean their first items and append them.
+
+    The seen-id state grows with every listing ever delivered, so it is not
+    shuffled per micro-batch: when the batch's ids count under
+    ``broadcast_ids`` they are broadcast and the state is only scanned.
+    """
     def apply(batch: DataFrame, epoch: int) -> None:
-        first = first_per_key(batch, "id", ARRIVAL_ORDER, [c for c in SNAPSHOT_COLUMNS if c != "id"]).select(*SNAPSHOT_COLUMNS)
+        first = first_per_key(batch, "id", ARRIVAL_ORDER, [c for c in SNAPSHOT_COLUMNS if c != "id"]).select(*SNAPSHOT_COLUMNS).persist()
         seen = _seen_before(spark, seen_root, epoch)
+        if seen is not None:
+            ids = first.select("id")
+            if ids.limit(broadcast_ids + 1).count() <= broadcast_ids:
+                seen = seen.join(F.broadcast(ids), "id", "left_semi")
         fresh = first if seen is None else first.join(seen, "id", "left_anti")
         fresh = fresh.persist()
         clean_listings(fresh).write.mode("overwrite").parquet(f"{out_root}/epoch={epoch}")
         fresh.select("id").write.mode("overwrite").parquet(f"{seen_root}/epoch={epoch}")
         fresh.unpersist()
+        first.unpersist()
 
     return apply
 
