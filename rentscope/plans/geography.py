@@ -129,8 +129,11 @@ def hex_inputs(data_dir: str) -> list[str]:
 
 
 def hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Covered cells with hex_id, q, r, longitude, latitude (not saved; cheap)."""
-    return _cells(spark, data_dir)
+    """Covered cells with hex_id, q, r and centre longitude, latitude, read from the saved cell table."""
+    cells = build_hex_cells(spark, data_dir)
+    return cells.select("hex_id", "q", "r",
+                        H.lon_of(H.centre_x(F.col("q"), F.col("r"))).alias("longitude"),
+                        H.lat_of(H.centre_y(F.col("r"))).alias("latitude"))
 
 
 def build_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
