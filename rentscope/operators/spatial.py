@@ -239,6 +239,7 @@ def cells_meeting_polygons(cells: DataFrame, layer: DataFrame, key: str, edge: f
     rounded = samples.select(key, "ax", "ay", "bx", "by", H.rounded_cell(sx, sy, edge).alias("_rc"))
     cand = rounded.select(key, "ax", "ay", "bx", "by", F.explode(H.neighbourhood(F.col("_rc"))).alias("c")).select(
         key, "ax", "ay", "bx", "by", F.col("c.q").alias("q"), F.col("c.r").alias("r")).distinct()
+    # Covered cells are bounded by the area they cover, not by the polygon or listing counts.
     cell_keys = F.broadcast(cells.select("hex_id", "q", "r"))
     by_edge = cand.join(cell_keys, ["q", "r"]).filter(
         H.segment_meets_cell(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"), F.col("q"), F.col("r"), edge)

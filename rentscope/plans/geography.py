@@ -170,6 +170,7 @@ def listing_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned listing's cell with its noise band and zone label; nulls outside the cover."""
     pts = cell_of_listing(cleaned(spark, data_dir).select("id", "latitude", "longitude"))
     cells = build_hex_cells(spark, data_dir)
+    # The cell table is bounded by the borough extent (about 26,000 cells of 200 m), whatever the listing count.
     return pts.join(F.broadcast(cells), ["q", "r"], "left").select("id", "q", "r", "hex_id", "NoiseClass", "zone_hex")
 
 
