@@ -143,3 +143,10 @@ def test_cells_meeting_polygons_thin_strip(spark):
     cells = cells.withColumn("longitude", H.lon_of(H.centre_x(F.col("q"), F.col("r")))).withColumn("latitude", H.lat_of(H.centre_y(F.col("r"))))
     got = {r.hex_id for r in S.cells_meeting_polygons(cells, layer, "k").collect()}
     assert "0_0" in got and "0_2" not in got
+
+
+def test_kml_rings_parse_any_whitespace(spark):
+    text = "\n\t -0.1,51.5,0   -0.2,51.6\r\n\n-0.3,51.7,12.5\t\n"
+    df = spark.createDataFrame([(text,)], "t string")
+    got = df.select(S.parse_kml_ring(F.col("t")).alias("r")).first().r
+    assert [(p.x, p.y) for p in got] == [(-0.1, 51.5), (-0.2, 51.6), (-0.3, 51.7)]
