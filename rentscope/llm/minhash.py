@@ -168,7 +168,7 @@ def _compared_links(texts: DataFrame, classes: DataFrame) -> DataFrame:
                         lambda k: F.struct(F.least(k, F.col("mine")).alias("i"), F.greatest(k, F.col("mine")).alias("j")))
     dealt = (groups.join(blocks, "component").withColumn("mine", mine)
              .select(F.col("node").alias("id"), "component", F.explode(pairs).alias("pair")))
-    return (texts.join(dealt, "id").groupBy("component", "pair.i", "pair.j")
+    return (texts.join(dealt.hint("merge"), "id").groupBy("component", "pair.i", "pair.j")
             .applyInPandas(lambda group: _compare(group[["id", "text"]].drop_duplicates("id")), "a long, b long"))
 
 
@@ -180,4 +180,4 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each near-duplicate group, and every row without an id."""
     gone = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone.hint("merge"), "doc_id", "left_anti").select(*docs.columns)

@@ -142,5 +142,5 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: documents not drawn are left out, others repeated as often as drawn."""
     copies = mix_sources(docs, F.regexp_count("text", F.lit(WORD))).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
+    repeated = docs.join(copies.hint("merge"), docs["doc_id"].eqNullSafe(copies["id"]))
     return repeated.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), copies["copies"])).alias("__copy")).drop("__copy")
