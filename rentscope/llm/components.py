@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rentscope.llm.tables import save_table
@@ -19,11 +19,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     a, b = F.col(left), F.col(right)
     pairs = links.where(a.isNotNull() & b.isNotNull() & (a != b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-    pairs = save_table(pairs.distinct(), "links")
-    seen = _digest(pairs)
+    pairs, seen = _saved(pairs.distinct())
     while seen[0]:
-        pairs = save_table(_shrink(pairs), "links")
-        now = _digest(pairs)
+        pairs, now = _saved(_shrink(pairs))
         if now == seen:
             break
         seen = now
@@ -40,6 +38,9 @@ def _shrink(pairs: DataFrame) -> DataFrame:
             .union(least.select("u", "m")).distinct())
 
 
-def _digest(pairs: DataFrame) -> tuple:
-    row = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    return row[0], row[1]
+def _saved(pairs: DataFrame) -> tuple[DataFrame, tuple]:
+    """The saved pairs with their count and a digest, both taken while writing."""
+    seen = Observation()
+    digest = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+    saved = save_table(pairs.observe(seen, F.count("*").alias("n"), digest.alias("digest")), "links")
+    return saved, (seen.get["n"], seen.get["digest"])
