@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm.hashing import SliceHash, mix, text_buffer
+from rentscope.llm.hashing import SliceHash, mix, row_pieces, text_buffer
 from rentscope.llm.tables import read_table, save_table
 
 #: A passage of so many bytes that starts earlier in the corpus is a repeat.
@@ -81,18 +81,20 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(name.view(np.int64)), pa.array(whole.view(np.int64))], names=["id", "run", "name", "whole"])
 
 
-def _passages(texts: pd.Series, runs: pd.Series) -> pd.Series:
-    """Start and hash of every passage in the given runs of a text."""
-    out = []
-    for text, packed in zip(texts, runs):
-        data, packed = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8), np.sort(np.asarray(packed))
-        found = []
-        for run in packed:
-            start, count = divmod(int(run), 128)
-            hashes = mix(SliceHash(data[start : start + count + PASSAGE_BYTES - 1]).windows(PASSAGE_BYTES)).view(np.int64)
-            found += [{"start": start + k, "hash": int(h)} for k, h in enumerate(hashes)]
-        out.append(found)
-    return pd.Series(out)
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Start and hash of every passage in the given runs of each text."""
+    for batch in batches:
+        data, offsets = text_buffer(batch.column(1))
+        ends, packed = batch.column(2).offsets.to_numpy(), batch.column(2).values.to_numpy()
+        for a, b in row_pieces(offsets, PART_BYTES):
+            hashes = mix(SliceHash(data[offsets[a] : offsets[b]]).windows(PASSAGE_BYTES))
+            row, runs = np.repeat(np.arange(a, b), np.diff(ends[a : b + 1])), packed[ends[a] : ends[b]]
+            counts = runs & 127
+            steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            row, start = np.repeat(row, counts), np.repeat(runs >> 7, counts) + steps
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), pa.array(start), pa.array(hashes[start + offsets[row] - offsets[a]].view(np.int64))],
+                names=["id", "start", "hash"])
 
 
 _CUT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start: long, end: long>>"
@@ -135,7 +137,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Ids are expected once; if one repeats, passages shared by its rows count
     as repeats in each of them.
     """
-    passages_of, cut_out = F.pandas_udf(_passages, "array<struct<start: long, hash: long>>"), F.pandas_udf(_cut, _CUT)
+    cut_out = F.pandas_udf(_cut, _CUT)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = texts.where("id is not null")
     runs = known.mapInArrow(_runs, "id long, run long, name long, whole long")
@@ -147,7 +149,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                         .where("repeats or open"), "repeats")
 
     opened = ranked.where("not repeats").groupBy("id").agg(F.collect_list("run").alias("runs"))
-    passages = known.join(opened.hint("merge"), "id").select("id", F.explode(passages_of("text", "runs")).alias("p")).select("id", "p.*")
+    passages = known.join(opened.hint("merge"), "id").mapInArrow(_passages, "id long, start long, hash long")
     earlier = F.lag("start").over(Window.partitionBy("hash").orderBy("id", "start"))
     single = passages.withColumn("earlier", earlier).where("earlier is not null").select("id", (F.col("start") * 128 + 1).alias("run"))
     cuts = ranked.where("repeats").select("id", "run").union(single).groupBy("id").agg(F.collect_list("run").alias("runs"))
