@@ -109,8 +109,7 @@ def min_max_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def yeo_johnson_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood Yeo–Johnson transform of rent fitted on train rows, standardised."""
     rows = _with_three_way(spark, data_dir)
-    vals, cnts = T.value_histogram(rows.filter(F.col("split") == "train"), "price")
-    lam, m, s = T.fit_yeo_johnson(vals, cnts)
+    lam, m, s = T.fit_yeo_johnson(rows.filter(F.col("split") == "train"), "price")
     return rows.select(*ROW_KEYS, "price", F.lit(lam).alias("lambda"), T.yeo_johnson_column(F.col("price"), lam, m, s).alias("transformed"))
 
 
@@ -118,8 +117,7 @@ def box_cox_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood Box–Cox λ of positive train rents, halved, applied to every positive row."""
     rows = processed(spark, data_dir).filter(F.col("price") > 0)
     rows = rows.join(train_test_ids(processed(spark, data_dir)).select("id", "split"), "id")
-    vals, cnts = T.value_histogram(rows.filter(F.col("split") == "train"), "price")
-    lam = T.fit_box_cox(vals, cnts)
+    lam = T.fit_box_cox(rows.filter(F.col("split") == "train"), "price")
     used = lam / 2
     return rows.select(*ROW_KEYS, "price", F.lit(lam).alias("lambda_fit"), F.lit(used).alias("lambda_used"),
                        T.box_cox_column(F.col("price"), used).alias("transformed"))

@@ -102,6 +102,10 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
+#: Part of every saved stage's name. Raise it when a rule that shapes stage tables changes.
+STAGE_VERSION = 2
+
+
 def saved_stage(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
     """Return a stage table saved under the work folder, building it when absent.
 
@@ -109,7 +113,7 @@ def saved_stage(spark: SparkSession, name: str, inputs: list[str], build) -> Dat
     folder and only then named in the completion marker, so a stopped run
     leaves nothing that looks finished; a rerun writes a new attempt.
     """
-    base = stage_path(spark, "stages", f"{name}-{input_fingerprint(spark, inputs)}")
+    base = stage_path(spark, "stages", f"{name}-v{STAGE_VERSION}-{input_fingerprint(spark, inputs)}")
     marker = base + "/_COMPLETE"
     attempt = read_marker(spark, marker)
     if attempt:

@@ -23,7 +23,8 @@ from rentscope.streaming.upserts import item_stream
 def _seen_before(spark: SparkSession, seen_root: str, epoch: int) -> DataFrame | None:
     if not path_exists(spark, seen_root):
         return None
-    seen = spark.read.parquet(seen_root)
+    # A declared schema also reads a folder left by a run that stopped before its first row.
+    seen = spark.read.schema("id long, epoch long").parquet(seen_root)
     return seen.filter(F.col("epoch") < epoch).select("id")
 
 
