@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,26 +86,47 @@ _INSPECTED = ("spans array<struct<start: int, end: int, kind: string>>, "
               "near array<struct<value: string, term: string, slot: int, surroundings: long>>")
 
 
-def _finder(slots: np.ndarray):
-    wanted = np.zeros(SLOTS, bool)
-    wanted[slots] = True
+class _Wanted(dict):
+    """Whether a word falls into a wanted slot, remembered per word."""
+
+    def __init__(self, slots: np.ndarray):
+        super().__init__()
+        self.slots = np.zeros(SLOTS, bool)
+        self.slots[slots] = True
+
+    def __missing__(self, word: str) -> bool:
+        self[word] = found = bool(self.slots[_slot(word)])
+        return found
+
+
+def _counter(slots: np.ndarray):
+    """Documents that hold each wanted term, summed up within every batch."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            wanted, total = _Wanted(slots), Counter()
+            for text in batch["text"]:
+                total.update(w for w in set(_WORD.findall((text or "").lower())) if wanted[w])
+            yield pd.DataFrame(list(total.items()), columns=["term", "n"])
 
+    return count
+
+
+def _finder(slots: np.ndarray):
+    """Every place of the wanted terms."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            wanted, out = _Wanted(slots), []
             for doc, text in zip(batch["id"], batch["text"]):
-                slot_of: dict[str, bool] = {}
-                for m in _WORD.finditer((text or "").lower()):
-                    word = m[0]
-                    if word not in slot_of:
-                        slot_of[word] = bool(wanted[_slot(word)])
-                    if slot_of[word]:
-                        out.append((doc, word, m.start(), m.end()))
+                out += [(doc, m[0], m.start(), m.end()) for m in _WORD.finditer((text or "").lower()) if wanted[m[0]]]
             yield pd.DataFrame(out, columns=["id", "term", "start", "end"])
 
     return find
 
 
+def _slots(terms: DataFrame) -> np.ndarray:
+    return terms.select("slot").distinct().toPandas()["slot"].to_numpy()
+
+
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return id and spans (start, end, kind) in code points: personal data and revealing terms.
 
@@ -122,14 +144,15 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     near = inspected.select("id", F.explode("near").alias("n")).select("id", "n.*")
     together = save_table(near.groupBy("value", "term", "slot").agg(
         F.count_distinct("surroundings").alias("contexts"), F.count_distinct("id").alias("docs")).where(F.col("contexts") >= MIN_CONTEXTS), "revealing")
-    slots = together.select("slot").distinct().toPandas()["slot"].to_numpy()
-    if not len(slots):
-        return inspected.select(F.col("id").alias(id_col), "spans")
-    known = texts.where("id is not null")
-    seen = save_table(known.mapInPandas(_finder(slots), "id long, term string, start int, end int"), "terms")
-    total = seen.groupBy("term").agg(F.count_distinct("id").alias("total"))
-    revealing = together.join(total, "term").where(F.col("docs") >= MIN_SHARE * F.col("total")).select("term").distinct()
-    terms = (seen.join(revealing, "term").groupBy("id")
+    plain = inspected.select(F.col("id").alias(id_col), "spans")
+    if together.isEmpty():
+        return plain
+    total = texts.select("text").mapInPandas(_counter(_slots(together)), "term string, n long").groupBy("term").agg(F.sum("n").alias("total"))
+    revealing = save_table(together.join(total, "term").where(F.col("docs") >= MIN_SHARE * F.col("total")).select("term", "slot").distinct(), "revealing")
+    if revealing.isEmpty():
+        return plain
+    seen = texts.where("id is not null").mapInPandas(_finder(_slots(revealing)), "id long, term string, start int, end int")
+    terms = (seen.join(revealing.select("term"), "term").groupBy("id")
              .agg(F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"))).alias("terms")))
     return inspected.join(terms, "id", "left").select(
         F.col("id").alias(id_col), F.concat("spans", F.coalesce("terms", F.array().cast("array<struct<start: int, end: int, kind: string>>"))).alias("spans"))
