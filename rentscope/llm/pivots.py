@@ -106,7 +106,10 @@ def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
              .select("rep", "component", "block", F.explode(pairs).alias("pair")).select("rep", "component", "block", "pair.*"))
     found = save_table(classes.select("rep", "n", "vector").join(dealt, "rep").groupBy("component", "i", "j")
                        .applyInPandas(_linker(width), "rep long, links long, least long"), "vector-links")
-    reached = connected_components(found.select("rep", "least"), "rep", "least").withColumnRenamed("node", "rep")
+    # A group compared in one block already knows its least id; only split groups still have to be joined up.
+    split = not blocks.where("blocks > 1").isEmpty()
+    reached = (connected_components(found.select("rep", "least"), "rep", "least").withColumnRenamed("node", "rep") if split
+               else found.select("rep", F.col("least").alias("component")))
     summed = classes.select("key_a", "key_b", "rep", "n").join(found.groupBy("rep").agg(F.sum("links").alias("links")), "rep", "left").join(reached, "rep", "left")
     result = valid.select("id", *key).distinct().join(summed, ["key_a", "key_b"]).groupBy("id").agg(
         F.sum(F.col("n") - 1 + F.coalesce("links", alone)).alias("n_links"), F.min(F.coalesce("component", "rep")).alias("component_id"))

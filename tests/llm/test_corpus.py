@@ -131,7 +131,9 @@ def test_new_shard_takes_rows_only_into_itself(spark):
         assert own == list(range(len(own)))
 
 
-def test_vector_links(spark):
+@pytest.mark.parametrize("block", [2048, 2])
+def test_vector_links(spark, monkeypatch, block):
+    monkeypatch.setattr(pivots, "BLOCK_VECTORS", block)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 32))
     vectors = [c + rng.normal(size=32) * 0.08 for c in centres for _ in range(5)]
