@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.llm.components import connected_components
@@ -17,6 +18,11 @@ MIN_COSINE = 0.9
 NEAREST, SHARED = 7, 3
 #: Vectors compared with each other in one task; larger groups are compared block by block.
 BLOCK_VECTORS = 2048
+#: Random planes whose sides sketch a vector. Vectors at MIN_COSINE lie on different sides of _MEAN planes;
+#: those that differ in three deviations more aren't taken for candidates.
+PLANES = 128
+_MEAN = PLANES * np.arccos(MIN_COSINE) / np.pi
+MOST_SIDES = int(_MEAN + 3 * np.sqrt(_MEAN * (1 - _MEAN / PLANES)))
 
 
 def _unit(vectors: pd.Series, width: int) -> np.ndarray:
@@ -32,21 +38,82 @@ def pivot_count(vectors: int) -> int:
 
 
 def _poster(pivots: np.ndarray):
-    """Posts every vector under each set of SHARED pivots among its nearest."""
+    """Posts every vector, with its sketch, under each set of SHARED pivots among its nearest."""
     count, width = pivots.shape
     near = min(NEAREST, count)
     choices = np.array(list(combinations(range(near), min(SHARED, near))))
+    planes = np.random.default_rng(9).standard_normal((width, PLANES))
 
-    def post(vectors: pd.Series) -> pd.Series:
-        likeness = _unit(vectors, width) @ pivots.T
+    def post(vectors: pd.Series) -> pd.DataFrame:
+        unit = _unit(vectors, width)
+        likeness = unit @ pivots.T
         nearest = np.sort(np.argpartition(-likeness, near - 1, axis=1)[:, :near].astype(np.int64), axis=1)
         lists = nearest[:, choices]
         keys = np.zeros(lists.shape[:2], np.int64)
         for k in range(lists.shape[2]):
             keys = keys * count + lists[:, :, k]
-        return pd.Series(list(keys))
-
-    return F.pandas_udf(post, "array<long>")
+        sides = np.packbits(unit @ planes > 0, axis=1).view(np.int64)
+        return pd.DataFrame({"lists": list(keys), "side_a": sides[:, 0], "side_b": sides[:, 1]})
+
+    return F.pandas_udf(post, "lists array<long>, side_a long, side_b long")
+
+
+def _block_pairs(blocks: Column, block: Column) -> Column:
+    """The pairs of blocks that hold a row's own block, each as struct(i, j) with i <= j."""
+    return F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(k, block).alias("i"), F.greatest(k, block).alias("j")))
+
+
+def _met(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links from members of a pivot list to the least id they reach through like sketches."""
+    keys, sides, least = rows[["list", "i", "j"]].to_numpy(), rows[["side_a", "side_b"]].to_numpy(), rows["rep"].to_numpy()
+    group = np.cumsum((keys != np.roll(keys, 1, axis=0)).any(axis=1))
+    at, shift, pairs = np.arange(len(rows)), 0, []
+    while len(at):
+        shift += 1
+        at = at[at + shift < len(rows)]
+        at = at[group[at] == group[at + shift]]
+        like = at[np.bitwise_count(sides[at] ^ sides[at + shift]).sum(axis=1) <= MOST_SIDES]
+        pairs.append(np.stack([like, like + shift]))
+    a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+    while True:
+        lower = least.copy()
+        np.minimum.at(lower, a, least[b])
+        np.minimum.at(lower, b, least[a])
+        if (lower == least).all():
+            break
+        least = lower
+    links = pd.DataFrame({"rep": rows["rep"].to_numpy(), "least": least})
+    return links[links["rep"] != links["least"]].drop_duplicates()
+
+
+def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Apply _met to sorted rows; a list cut by the end of a batch waits for its rest."""
+    rest = None
+    for batch in batches:
+        if len(batch):
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            keys = rows[["list", "i", "j"]].to_numpy()
+            cut = int(np.argmax((keys == keys[-1]).all(axis=1)))
+            rest = rows.iloc[cut:]
+            yield _met(rows.iloc[:cut])
+    if rest is not None:
+        yield _met(rest)
+
+
+def _candidates(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Links (rep, least) between vectors that share a pivot list and have like sketches.
+
+    A vector stands in 35 lists, so even one that holds every vector is a
+    small part of all postings; the pairs inside are formed block by block.
+    """
+    posted = (classes.select("rep", _poster(pivots)("vector").alias("post"))
+              .select("rep", "post.side_a", "post.side_b", F.explode("post.lists").alias("list")))
+    shared = posted.withColumn("n", F.count("*").over(Window.partitionBy("list"))).where("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK_VECTORS).cast("int")
+    dealt = shared.withColumn("pair", F.explode(_block_pairs(blocks, F.pmod(F.xxhash64("rep"), blocks).cast("int"))))
+    key = ["list", "i", "j"]
+    return (dealt.select("list", "pair.i", "pair.j", "rep", "side_a", "side_b").repartition(*key).sortWithinPartitions(*key)
+            .mapInPandas(_meet, "rep long, least long").distinct())
 
 
 def _linker(width: int):
@@ -75,9 +142,10 @@ def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
 
     Pivots are a sample of the vectors that grows with the cube root of their
     number. Every vector is posted under each choice of three of its seven
-    nearest pivots, so two vectors meet if they share three. Vectors that
-    meet, directly or through others, form a group in which all cosines are
-    computed in double precision. Equal vectors are looked up once.
+    nearest pivots, so two vectors meet if they share three. Those that meet
+    by chance are told apart by sketches. The others form groups, directly or
+    through others, in which all cosines are computed in double precision.
+    Equal vectors are looked up once.
 
     Null, zero and non-finite vectors, and rows without an id, link with
     nothing. Shorter vectors are compared as if filled up with zeros. Rows
@@ -95,15 +163,13 @@ def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     if not size:
         return rows.select(F.col("id").alias(id_col), alone.alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     drawn = classes.select("rep", "vector").orderBy(F.xxhash64("rep"), "rep").limit(pivot_count(size)).toPandas()
-    posted = save_table(classes.select("rep", F.explode(_poster(_unit(drawn["vector"], width))("vector")).alias("list")), "postings")
-    lists = posted.groupBy("list").agg(F.min("rep").alias("least"), F.count("*").alias("n")).where("n > 1")
-    groups = connected_components(posted.join(lists, "list").where("rep != least").select("rep", "least").distinct(), "rep", "least")
+    links = save_table(_candidates(classes, _unit(drawn["vector"], width)), "candidates")
+    groups = connected_components(links, "rep", "least")
     groups = save_table(groups.withColumnRenamed("node", "rep"), "groups")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda k: F.struct(F.least(k, F.col("block")).alias("i"), F.greatest(k, F.col("block")).alias("j")))
     dealt = (groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
-             .select("rep", "component", "block", F.explode(pairs).alias("pair")).select("rep", "component", "block", "pair.*"))
+             .select("rep", "component", "block", F.explode(_block_pairs(F.col("blocks"), F.col("block"))).alias("pair"))
+             .select("rep", "component", "block", "pair.*"))
     found = save_table(classes.select("rep", "n", "vector").join(dealt, "rep").groupBy("component", "i", "j")
                        .applyInPandas(_linker(width), "rep long, links long, least long"), "vector-links")
     # A group compared in one block already knows its least id; only split groups still have to be joined up.
