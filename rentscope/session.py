@@ -122,3 +122,14 @@ def saved_stage(spark: SparkSession, name: str, inputs: list[str], build) -> Dat
     build().write.mode("overwrite").parquet(f"{base}/{attempt}")
     write_marker(spark, marker, attempt)
     return spark.read.parquet(f"{base}/{attempt}")
+
+
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work folder and read it back.
+
+    This cuts the lineage: a lost executor costs only the tasks it was
+    running, and later steps that use the table twice don't compute it twice.
+    """
+    path = stage_path(df.sparkSession, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
