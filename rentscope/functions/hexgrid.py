@@ -80,18 +80,20 @@ def with_nearest_cell(df: DataFrame, x: Column, y: Column, out: str = "cell", ed
     """
     staged = df.withColumns({"_hx": x, "_hy": y})
     staged = staged.withColumn("_hc", rounded_cell(F.col("_hx"), F.col("_hy"), edge))
-    base, px, py = F.col("_hc"), F.col("_hx"), F.col("_hy")
+    # Only plain columns stay materialised: fields of a struct would be computed anew at each use.
+    staged = staged.withColumns({"_hq": F.col("_hc.q"), "_hr": F.col("_hc.r")}).drop("_hc")
+    q, r, px, py = F.col("_hq"), F.col("_hr"), F.col("_hx"), F.col("_hy")
     cands = F.array(*[
         F.struct(
-            ((centre_x(base.q + dq, base.r + dr, edge) - px) ** 2 + (centre_y(base.r + dr, edge) - py) ** 2).alias("d"),
-            (base.q + dq).alias("q"),
-            (base.r + dr).alias("r"),
+            ((centre_x(q + dq, r + dr, edge) - px) ** 2 + (centre_y(r + dr, edge) - py) ** 2).alias("d"),
+            (q + dq).alias("q"),
+            (r + dr).alias("r"),
         )
         for dq, dr in NEIGHBOURHOOD
     ])
     staged = staged.withColumn("_hb", F.array_min(cands))
-    return staged.withColumn(out, F.when(F.col("_hc").isNotNull(), F.struct(F.col("_hb.q").alias("q"), F.col("_hb.r").alias("r")))).drop(
-        "_hx", "_hy", "_hc", "_hb")
+    return staged.withColumn(out, F.when(px.isNotNull() & py.isNotNull(), F.struct(F.col("_hb.q").alias("q"), F.col("_hb.r").alias("r")))).drop(
+        "_hx", "_hy", "_hq", "_hr", "_hb")
 
 
 def neighbourhood(cell: Column) -> Column:
