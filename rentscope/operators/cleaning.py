@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.parsing import half_precision, iso_date, parse_price, presence_flag
 from rentscope.operators.dedupe import first_per_key
-from rentscope.sources.schemas import CLEANED_COLUMNS, SNAPSHOT_COLUMNS
+from rentscope.sources.schemas import CLEANED_COLUMNS, SNAPSHOT_COLUMNS, STORE_SOURCES
 
 ARRIVAL_ORDER = ["source_file", "file_pos"]
 ARRIVAL_COLUMNS = {"id", "source_file", "file_pos", "scraped_at"}
@@ -81,8 +81,6 @@ def landing_rows(items: DataFrame, keep_arrival: bool = True) -> DataFrame:
     three stations are flattened to latitude, longitude, nameN, distanceN and
     station_typesN. With ``keep_arrival`` the file name and position lead.
     """
-    from rentscope.sources.schemas import STORE_SOURCES
-
     stations = F.col("nearestStations")
     cols = [F.col("source_file"), F.col("file_pos")] if keep_arrival else []
     cols += [F.col(src).alias(dst) for dst, src in STORE_SOURCES]
@@ -91,3 +89,12 @@ def landing_rows(items: DataFrame, keep_arrival: bool = True) -> DataFrame:
     cols += [station_field(stations, i, "distance").alias(f"distance{i}") for i in (1, 2, 3)]
     cols += [station_field(stations, i, "types").alias(f"station_types{i}") for i in (1, 2, 3)]
     return items.select(*cols)
+
+
+def store_items(store: DataFrame) -> DataFrame:
+    """Rows of the keyed store as raw items, each its listing's only one: the way back from :func:`landing_rows`."""
+    stations = F.array(*[F.struct(F.col(f"name{i}").alias("name"), F.col(f"distance{i}").alias("distance"), F.col(f"station_types{i}").alias("types"))
+                         for i in (1, 2, 3)])
+    return store.select(
+        *[F.col(dst).alias(src) for dst, src in STORE_SOURCES], F.lit("").alias("source_file"), F.lit(0).alias("file_pos"),
+        F.struct("latitude", "longitude").alias("coordinates"), stations.alias("nearestStations"))

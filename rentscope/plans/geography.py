@@ -206,17 +206,21 @@ def layer_labels(points: DataFrame, boroughs: DataFrame, zones: DataFrame) -> Da
     return hits.join(F.broadcast(both.select("layer", "pkey", "label")), ["layer", "pkey"]).select("id", "layer", "label").distinct()
 
 
-def enrich(cleaned_df: DataFrame, boroughs: DataFrame, zones: DataFrame, cells: DataFrame) -> DataFrame:
+def enrich(cleaned_df: DataFrame, boroughs: DataFrame, zones: DataFrame, cells: DataFrame, any_price: bool = False) -> DataFrame:
     """Attach borough, zone, centre distance and bearing, and cell attributes; then filter and encode.
 
     Border points repeat once per borough and zone holding them; listings in
     no borough, zone or covered cell are dropped. Cells are a saved table of
     fixed size (bounded by the borough extent), so they join by broadcast.
+    ``any_price`` also keeps listings with a missing or high price.
     """
     labels = layer_labels(cleaned_df, boroughs, zones)
     b = labels.filter(F.col("layer") == "borough").select("id", F.col("label").alias("borough"))
     z = labels.filter(F.col("layer") == "zone").select("id", F.col("label").alias("zone_name"))
-    located = cell_of_listing(cleaned_df).join(b.join(z, "id"), "id")
+    # Listings matched to a borough have coordinates. Keys that can't be null spare the cell join
+    # a null check, which Spark would push down and so compute the cell once more per use.
+    keys = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("q", "r")}
+    located = cell_of_listing(cleaned_df).join(b.join(z, "id"), "id").withColumns(keys)
     with_cells = located.join(F.broadcast(cells.select("q", "r", "hex_id", "NoiseClass", "zone_hex")), ["q", "r"])
     out = with_vincenty_miles(with_cells, "latitude", "longitude", "distance_to_center").withColumns({
         "zone": last_token(F.col("zone_name")),
@@ -231,7 +235,7 @@ def enrich(cleaned_df: DataFrame, boroughs: DataFrame, zones: DataFrame, cells:
         **{f"TFL{i}": F.array_contains(F.col(f"station_type{i}"), "TFL") for i in (1, 2, 3)},
         **{f"RAIL{i}": F.array_contains(F.col(f"station_type{i}"), RAIL_MODE) for i in (1, 2, 3)},
     })
-    out = out.filter((F.col("distance_to_station1") <= MAX_STATION_MILES) & (F.col("price") < MAX_PRICE))
+    out = out.filter((F.col("distance_to_station1") <= MAX_STATION_MILES) & (F.lit(any_price) | (F.col("price") < MAX_PRICE)))
     return out.select(*ENRICHED_COLUMNS)
 
 
