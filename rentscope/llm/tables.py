@@ -1,24 +1,9 @@
-"""Reading corpus tables and saving intermediate ones where every executor can read them."""
+"""Reading corpus tables."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.session import stage_path
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared work folder and read it back.
-
-    This cuts the lineage: a lost executor costs only the tasks it was
-    running, and later steps that use the table twice don't compute it twice.
-    """
-    path = stage_path(df.sparkSession, "corpus", f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
