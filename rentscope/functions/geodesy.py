@@ -44,8 +44,8 @@ def bearing_from(lat: Column, lon: Column, lat0: float = CENTRE_LAT, lon0: float
     return F.atan2(F.cos(p2) * F.sin(dl), F.lit(math.cos(p1)) * F.sin(p2) - F.lit(math.sin(p1)) * F.cos(p2) * F.cos(dl))
 
 
-def with_vincenty_miles(df: DataFrame, lat: str, lon: str, out: str, lat0: float = CENTRE_LAT, lon0: float = CENTRE_LON,
-                        iterations: int = 20) -> DataFrame:
+def with_vincenty_miles(df: DataFrame, lat: str, lon: str, out: str, lat0: float | Column = CENTRE_LAT,
+                        lon0: float | Column = CENTRE_LON, iterations: int = 20) -> DataFrame:
     """Adds ``out``: shortest distance on the WGS-84 ellipsoid from (lat0, lon0), in miles.
 
     Vincenty's inverse method with a fixed number of iterations; for city
@@ -55,24 +55,25 @@ def with_vincenty_miles(df: DataFrame, lat: str, lon: str, out: str, lat0: float
     """
     a, f = WGS84_A, WGS84_F
     b = (1 - f) * a
-    u1 = math.atan((1 - f) * math.tan(math.radians(lat0)))
-    su1, cu1 = math.sin(u1), math.cos(u1)
+    u1 = F.atan(F.lit(1 - f) * F.tan(F.radians(F.lit(lat0))))
     c = F.col
     step0 = df.withColumns({
+        "_v_su1": F.sin(u1),
+        "_v_cu1": F.cos(u1),
         "_v_su2": F.sin(F.atan(F.lit(1 - f) * F.tan(F.radians(c(lat))))),
         "_v_cu2": F.cos(F.atan(F.lit(1 - f) * F.tan(F.radians(c(lat))))),
-        "_v_L": F.radians(c(lon)) - F.lit(math.radians(lon0)),
+        "_v_L": F.radians(c(lon)) - F.radians(F.lit(lon0)),
     })
-    su2, cu2, big_l = c("_v_su2"), c("_v_cu2"), c("_v_L")
+    su1, cu1, su2, cu2, big_l = c("_v_su1"), c("_v_cu1"), c("_v_su2"), c("_v_cu2"), c("_v_L")
 
     def terms(lam):
         sl, cl = F.sin(lam), F.cos(lam)
-        sin_sigma = F.sqrt((cu2 * sl) ** 2 + (F.lit(cu1) * su2 - F.lit(su1) * cu2 * cl) ** 2)
-        cos_sigma = F.lit(su1) * su2 + F.lit(cu1) * cu2 * cl
+        sin_sigma = F.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
+        cos_sigma = su1 * su2 + cu1 * cu2 * cl
         sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = F.coalesce(F.try_divide(F.lit(cu1) * cu2 * sl, sin_sigma), F.lit(0.0))
+        sin_alpha = F.coalesce(F.try_divide(cu1 * cu2 * sl, sin_sigma), F.lit(0.0))
         cos2_alpha = 1 - sin_alpha * sin_alpha
-        cos2sm = F.coalesce(cos_sigma - 2 * F.lit(su1) * F.try_divide(su2, cos2_alpha), F.lit(0.0))
+        cos2sm = F.coalesce(cos_sigma - 2 * su1 * F.try_divide(su2, cos2_alpha), F.lit(0.0))
         return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos2sm
 
     def step(lam, _i):
@@ -85,17 +86,17 @@ def with_vincenty_miles(df: DataFrame, lat: str, lon: str, out: str, lat0: float
     step1 = step0.withColumn("_v_lam", F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), big_l, step))
     sl, cl = F.sin(c("_v_lam")), F.cos(c("_v_lam"))
     step2 = step1.withColumns({
-        "_v_ss": F.sqrt((cu2 * sl) ** 2 + (F.lit(cu1) * su2 - F.lit(su1) * cu2 * cl) ** 2),
-        "_v_cs": F.lit(su1) * su2 + F.lit(cu1) * cu2 * cl,
+        "_v_ss": F.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2),
+        "_v_cs": su1 * su2 + cu1 * cu2 * cl,
     })
     ss, cs = c("_v_ss"), c("_v_cs")
     step3 = step2.withColumns({
         "_v_sigma": F.atan2(ss, cs),
-        "_v_c2a": 1 - F.coalesce(F.try_divide(F.lit(cu1) * cu2 * sl, ss), F.lit(0.0)) ** 2,
+        "_v_c2a": 1 - F.coalesce(F.try_divide(cu1 * cu2 * sl, ss), F.lit(0.0)) ** 2,
     })
     c2a = c("_v_c2a")
     step4 = step3.withColumns({
-        "_v_c2sm": F.coalesce(cs - 2 * F.lit(su1) * F.try_divide(su2, c2a), F.lit(0.0)),
+        "_v_c2sm": F.coalesce(cs - 2 * su1 * F.try_divide(su2, c2a), F.lit(0.0)),
         "_v_usq": c2a * F.lit((a * a - b * b) / (b * b)),
     })
     usq, c2sm = c("_v_usq"), c("_v_c2sm")
@@ -109,7 +110,7 @@ def with_vincenty_miles(df: DataFrame, lat: str, lon: str, out: str, lat0: float
     metres = F.lit(b) * c("_v_A") * (c("_v_sigma") - d_sigma)
     result = (F.when(c(lat).isNull() | c(lon).isNull(), F.lit(None).cast("double"))
               .when(ss == 0, F.lit(0.0)).otherwise(metres / METRES_PER_MILE))
-    tmp = ["_v_su2", "_v_cu2", "_v_L", "_v_lam", "_v_ss", "_v_cs", "_v_sigma", "_v_c2a", "_v_c2sm", "_v_usq", "_v_A", "_v_B"]
+    tmp = ["_v_su1", "_v_cu1", "_v_su2", "_v_cu2", "_v_L", "_v_lam", "_v_ss", "_v_cs", "_v_sigma", "_v_c2a", "_v_c2sm", "_v_usq", "_v_A", "_v_B"]
     return step5.withColumn(out, result).drop(*tmp)
 
 

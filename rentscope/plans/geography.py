@@ -9,10 +9,13 @@ from rentscope.functions import hexgrid as H
 from rentscope.functions.geodesy import bearing_from, with_vincenty_miles
 from rentscope.functions.parsing import last_token
 from rentscope.operators import spatial as S
+from rentscope.operators.cleaning import ARRIVAL_ORDER
+from rentscope.operators.dedupe import first_per_key
+from rentscope.operators.nearest import nearest_places
 from rentscope.plans.cleaning import cleaned_table as cleaned
-from rentscope.session import saved_stage
+from rentscope.session import save_table, saved_stage
 from rentscope.sources.schemas import ENRICHED_COLUMNS
-from rentscope.sources.tables import read_table, table_path
+from rentscope.sources.tables import read_snapshots, read_table, table_path
 
 # Property types kept as they are; every other value, null included, becomes 'other'.
 KEPT_PROPERTY_TYPES = [
@@ -87,6 +90,23 @@ def listing_distance_bearing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three stations nearest to every scraped listing, and whether the portal lists them for it.
+
+    Listings without a valid point are left out; names compare without case and surrounding white space.
+    """
+    def plain(name):
+        return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+
+    first = first_per_key(read_snapshots(spark, data_dir), "id", ARRIVAL_ORDER, ["coordinates", "nearestStations"]).select(
+        "id", "coordinates.latitude", "coordinates.longitude", F.transform("nearestStations", lambda s: plain(s["name"])).alias("names"))
+    located = save_table(first.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)), "located-listings")
+    stations = read_table(spark, data_dir, "stations")
+    near = nearest_places(located, stations, "id", "station_id")
+    return near.join(stations.select("station_id", F.col("name").alias("station")), "station_id").join(located.select("id", "names"), "id").select(
+        "id", "rank", "station_id", "station", "distance", F.coalesce(F.array_contains("names", plain(F.col("station"))), F.lit(False)).alias("listed"))
+
+
 # ------------------------------------------------------------------ hexagon cells
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
