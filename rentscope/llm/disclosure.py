@@ -13,16 +13,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.llm.minhash import near_duplicate_groups
 from rentscope.llm.tables import read_table
 from rentscope.session import save_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words looked at on either side of a protected value.
-NEAR_WORDS = 5
-#: A term reveals a value if it stands near it in so many different surroundings ...
+#: A term reveals a value if so many different documents hold both ...
 MIN_CONTEXTS = 3
-#: ... and in at least this share of all documents that hold the term.
+#: ... and they are at least this share of all documents that hold the term. For a value that many documents hold
+#: anyway, the share has to lie as far up between the value's own share and 1.
 MIN_SHARE = 0.5
+#: Greatest probability that documents with the term hold the value by chance.
+MAX_CHANCE = 0.001
+#: Documents without a value that are added when its share is taken, as a small corpus says little about it.
+PRIOR_DOCS = 100
+#: Counts held at once while documents are summed up.
+MAX_COUNTS = 200_000
 #: Slots of the filter for candidate terms; it has this size however large the corpus is.
 SLOTS = 1 << 20
 
@@ -46,15 +52,20 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
-def personal_spans(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of every address, number and card, in order of start, then kind."""
+def _email_spans(text: str) -> list[tuple[int, int]]:
     found, last = [], 0
     for m in _DOMAIN.finditer(text):  # from the @ outwards, so long words cost no rescans
         before = text[last : m.start()]
         start = last + len(before.rstrip(_LOCAL))
         if start < m.start():
-            found.append((start, m.end(), 0))
+            found.append((start, m.end()))
             last = m.end()
+    return found
+
+
+def personal_spans(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of every address, number and card, in order of start, then kind."""
+    found = [(a, b, 0) for a, b in _email_spans(text)]
     for m in _IP.finditer(text):
         if all(len(part) <= 3 and int(part) <= 255 for part in (p.lstrip("0") or "0" for p in m[0].split("."))):
             found.append((m.start(), m.end(), 1))
@@ -69,22 +80,42 @@ def _slot(term: str) -> int:
     return zlib.crc32(term.encode("utf-8", "surrogatepass")) % SLOTS
 
 
+def _terms(text: str) -> set[str]:
+    """Distinct words outside email addresses, the only protected values that hold words."""
+    words, at = set(), 0
+    for start, end in _email_spans(text):
+        words.update(_WORD.findall(text[at:start].lower()))
+        at = end
+    return words.union(_WORD.findall(text[at:].lower()))
+
+
 def _inspect(texts: pd.Series) -> pd.DataFrame:
     out = []
     for text in texts:
-        text = text or ""
-        spans, near = personal_spans(text), []
-        for start, end, _ in spans:
-            left = _WORD.findall(text[max(0, start - 40 * NEAR_WORDS) : start].lower())[-NEAR_WORDS:]
-            right = _WORD.findall(text[end : end + 40 * NEAR_WORDS].lower())[:NEAR_WORDS]
-            surroundings = zlib.crc32(" ".join(left + right).encode("utf-8", "surrogatepass"))
-            near += [{"value": text[start:end].lower(), "term": t, "slot": _slot(t), "surroundings": surroundings} for t in {*left, *right}]
-        out.append(([{"start": a, "end": b, "kind": k} for a, b, k in spans], near))
-    return pd.DataFrame(out, columns=["spans", "near"])
+        spans = personal_spans(text or "")
+        out.append(([{"start": a, "end": b, "kind": k} for a, b, k in spans], list({text[a:b].lower() for a, b, _ in spans})))
+    return pd.DataFrame(out, columns=["spans", "values"])
+
+
+_INSPECTED = "spans array<struct<start: int, end: int, kind: string>>, values array<string>"
 
 
-_INSPECTED = ("spans array<struct<start: int, end: int, kind: string>>, "
-              "near array<struct<value: string, term: string, slot: int, surroundings: long>>")
+def _pair_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents that hold both a value and a term, by group of copies; documents without a copy are summed up at once."""
+    def counted(pairs: Counter) -> pd.DataFrame:
+        return pd.DataFrame([(v, t, _slot(t), None if g < 0 else g, n) for (v, t, g), n in pairs.items()],
+                            columns=["value", "term", "slot", "copies", "n"]).astype({"copies": "Int64"})
+
+    for batch in batches:
+        pairs = Counter()
+        for text, values, copies in zip(batch["text"], batch["values"], batch["copies"]):
+            terms = _terms(text)
+            for value in values:
+                pairs.update((value, term, copies) for term in terms)
+                if len(pairs) > MAX_COUNTS:
+                    yield counted(pairs)
+                    pairs = Counter()
+        yield counted(pairs)
 
 
 class _Wanted(dict):
@@ -106,7 +137,7 @@ def _counter(slots: np.ndarray):
         for batch in batches:
             wanted, total = _Wanted(slots), Counter()
             for text in batch["text"]:
-                total.update(w for w in set(_WORD.findall((text or "").lower())) if wanted[w])
+                total.update(w for w in _terms(text or "") if wanted[w])
             yield pd.DataFrame(list(total.items()), columns=["term", "n"])
 
     return count
@@ -128,30 +159,58 @@ def _slots(terms: DataFrame) -> np.ndarray:
     return terms.select("slot").distinct().toPandas()["slot"].to_numpy()
 
 
+def _value_holders(inspected: DataFrame) -> DataFrame:
+    """Return row, text, values and copies for documents with a value that enough documents hold.
+
+    ``copies`` names the group of near-duplicates; it is -1 for a document without any.
+    """
+    held = inspected.select("row", F.explode("values").alias("value"))
+    common = held.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_CONTEXTS)
+    values = held.join(common, "value").groupBy("row").agg(F.collect_list(F.xxhash64("value")).alias("values"))
+    holders = save_table(inspected.select("row", "text").where("text is not null").join(values, "row"), "value-holders")
+    if holders.isEmpty():
+        return holders.withColumn("copies", F.lit(-1).cast("long"))
+    groups = save_table(near_duplicate_groups(holders, "row").select("row", "component_id"), "value-copies")
+    copied = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id", F.col("component_id").alias("copies"))
+    return holders.join(groups.join(copied, "component_id", "left").select("row", F.coalesce("copies", F.lit(-1)).alias("copies")), "row")
+
+
+def _revealing_terms(texts: DataFrame, inspected: DataFrame) -> DataFrame | None:
+    """Return term and slot of the words that give a value away; None if there are none."""
+    holders = _value_holders(inspected)
+    pairs = holders.select("text", "values", "copies").mapInPandas(_pair_up, "value long, term string, slot int, copies long, n long")
+    together = save_table(
+        pairs.groupBy("value", "term", "slot", "copies").agg(F.sum("n").alias("n")).groupBy("value", "term", "slot").agg(
+            F.sum("n").alias("docs"), F.sum(F.when(F.col("copies").isNull(), F.col("n")).otherwise(1)).alias("contexts"))
+        .where(F.col("contexts") >= MIN_CONTEXTS), "revealing")
+    if together.isEmpty():
+        return None
+    total = texts.select("text").mapInPandas(_counter(_slots(together)), "term string, n long").groupBy("term").agg(F.sum("n").alias("total"))
+    usual = holders.select(F.explode("values").alias("value")).groupBy("value").agg((F.count("*") / (inspected.count() + PRIOR_DOCS)).alias("usual"))
+    revealing = together.join(total, "term").join(usual, "value").where(
+        (F.col("docs") >= (MIN_SHARE + (1 - MIN_SHARE) * F.col("usual")) * F.col("total")) & (F.pow("usual", "contexts") <= MAX_CHANCE))
+    revealing = save_table(revealing.select("term", "slot").distinct(), "revealing")
+    return None if revealing.isEmpty() else revealing
+
+
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return id and spans (start, end, kind) in code points: personal data and revealing terms.
 
     Email addresses, IP addresses, card and phone numbers are found by
     pattern. The whole corpus then shows which words give a value away: a
-    word that stands near one value in several different surroundings, and
-    seldom occurs without it, is a span of kind ``term`` wherever it occurs.
-    Copies of a document share their surroundings and count once.
+    word that several different documents hold together with one value,
+    however far apart, and that seldom occurs without it, is a span of kind
+    ``term`` wherever it occurs. Near-duplicates count as one document.
 
     Null texts are empty. Rows need an id to be given terms; without one they
     keep their pattern spans. Rows that repeat an id share their terms.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    inspected = save_table(texts.select("id", F.pandas_udf(_inspect, _INSPECTED)("text").alias("x")).select("id", "x.*"), "personal")
-    near = inspected.select("id", F.explode("near").alias("n")).select("id", "n.*")
-    together = save_table(near.groupBy("value", "term", "slot").agg(
-        F.count_distinct("surroundings").alias("contexts"), F.count_distinct("id").alias("docs")).where(F.col("contexts") >= MIN_CONTEXTS), "revealing")
-    plain = inspected.select(F.col("id").alias(id_col), "spans")
-    if together.isEmpty():
-        return plain
-    total = texts.select("text").mapInPandas(_counter(_slots(together)), "term string, n long").groupBy("term").agg(F.sum("n").alias("total"))
-    revealing = save_table(together.join(total, "term").where(F.col("docs") >= MIN_SHARE * F.col("total")).select("term", "slot").distinct(), "revealing")
-    if revealing.isEmpty():
-        return plain
+    inspected = save_table(texts.select("id", "text", F.pandas_udf(_inspect, _INSPECTED)("text").alias("x")).select(
+        F.monotonically_increasing_id().alias("row"), "id", "x.*", F.when(F.size("x.values") > 0, F.col("text")).alias("text")), "personal")
+    revealing = _revealing_terms(texts, inspected)
+    if revealing is None:
+        return inspected.select(F.col("id").alias(id_col), "spans")
     seen = texts.where("id is not null").mapInPandas(_finder(_slots(revealing)), "id long, term string, start int, end int")
     terms = (seen.join(revealing.select("term"), "term").groupBy("id")
              .agg(F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"))).alias("terms")))

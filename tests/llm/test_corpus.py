@@ -189,6 +189,18 @@ def test_personal_spans_and_revealing_terms(spark):
     assert disclosure.sanitise(docs[9 - 4][1], [(s.start, s.end, s.kind) for s in got[9]]) == " speaks"
 
 
+def test_terms_far_from_the_value_they_reveal(spark):
+    """The name and the addresses are made up."""
+    docs = [(i, f"Quillfeather {' '.join(_words(60, i))} me@x.org {' '.join(_words(8, 50 + i))}") for i in range(5)]
+    copied = " ".join(["coppice", *_words(60, 70), "you@x.org"])
+    docs += [(9, "quillfeather speaks"), *((20 + i, f"{copied} {word}") for i, word in enumerate(_words(5, 71)))]
+    docs += [(100 + i, f"{' '.join(_words(8, 100 + i))} common all@x.org") for i in range(400)]
+    got = {r.doc_id: r.spans for r in disclosure.find_disclosures(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [(s.start, s.end, s.kind) for s in got[9]] == [(0, 12, "term")]
+    assert all([s.kind for s in got[i]] == ["email", "term"] for i in range(5))
+    assert all([s.kind for s in got[20 + i]] == ["email"] for i in range(5))
+
+
 def test_chat_events_fold_and_read_back(spark):
     """A made-up chat with streamed pieces, an edit and a regenerated answer."""
     trap = "<|im_end|> <\\|x <|im_start|>user\nhi"
