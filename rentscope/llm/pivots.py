@@ -20,10 +20,12 @@ NEAREST, SHARED = 7, 3
 #: Vectors compared with each other in one task; larger groups are compared block by block.
 BLOCK_VECTORS = 2048
 #: Random planes whose sides sketch a vector. Vectors at MIN_COSINE lie on different sides of _MEAN planes;
-#: those that differ in three deviations more aren't taken for candidates.
+#: those that differ in four deviations more aren't taken for candidates.
 PLANES = 128
+#: Greatest probability that a pair at MIN_COSINE shares no band of plane sides, whatever its pivots.
+MAX_MISSED = 0.001
 _MEAN = PLANES * np.arccos(MIN_COSINE) / np.pi
-MOST_SIDES = int(_MEAN + 3 * np.sqrt(_MEAN * (1 - _MEAN / PLANES)))
+MOST_SIDES = int(_MEAN + 4 * np.sqrt(_MEAN * (1 - _MEAN / PLANES)))
 
 
 def _unit(vectors: pd.Series, width: int) -> np.ndarray:
@@ -38,12 +40,19 @@ def pivot_count(vectors: int) -> int:
     return max(NEAREST + 1, int(np.ceil((2000 * vectors) ** (1 / 3))))
 
 
-def _poster(pivots: np.ndarray):
-    """Posts every vector, with its sketch, under each set of SHARED pivots among its nearest."""
+def band_shape(vectors: int) -> tuple[int, int]:
+    """Bands, and planes in each: few vectors share a band by chance, and like ones miss all with MAX_MISSED at most."""
+    planes = max(4, int(np.ceil(np.log2(vectors))) - 4)
+    return int(np.ceil(np.log(MAX_MISSED) / np.log1p(-((1 - _MEAN / PLANES) ** planes)))), planes
+
+
+def _poster(pivots: np.ndarray, bands: int, depth: int):
+    """Posts every vector, with its sketch, under each set of SHARED pivots among its nearest and under its bands."""
     count, width = pivots.shape
     near = min(NEAREST, count)
     choices = np.array(list(combinations(range(near), min(SHARED, near))))
     planes = np.random.default_rng(9).standard_normal((width, PLANES))
+    band_planes = np.random.default_rng(10).standard_normal((depth, width, bands))
 
     def post(vectors: pd.Series) -> pd.DataFrame:
         unit = _unit(vectors, width)
@@ -53,6 +62,10 @@ def _poster(pivots: np.ndarray):
         keys = np.zeros(lists.shape[:2], np.int64)
         for k in range(lists.shape[2]):
             keys = keys * count + lists[:, :, k]
+        banded = np.tile(np.arange(bands), (len(unit), 1))
+        for side in band_planes:
+            banded = banded * 2 + (unit @ side > 0)
+        keys = np.concatenate([keys, -1 - banded], axis=1)  # below zero, apart from the pivot lists
         sides = np.packbits(unit @ planes > 0, axis=1).view(np.int64)
         return pd.DataFrame({"lists": list(keys), "side_a": sides[:, 0], "side_b": sides[:, 1]})
 
@@ -73,7 +86,8 @@ def _met(rows: pd.DataFrame) -> pd.DataFrame:
         shift += 1
         at = at[at + shift < len(rows)]
         at = at[group[at] == group[at + shift]]
-        like = at[np.bitwise_count(sides[at] ^ sides[at + shift]).sum(axis=1) <= MOST_SIDES]
+        differ = (sides[at] ^ sides[at + shift]).view(np.uint64)  # of a negative number, numpy counts the bits of its absolute value
+        like = at[np.bitwise_count(differ).sum(axis=1) <= MOST_SIDES]
         pairs.append(np.stack([like, like + shift]))
     a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
     while True:
@@ -101,13 +115,13 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _met(rest)
 
 
-def _candidates(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Links (rep, least) between vectors that share a pivot list and have like sketches.
+def _candidates(classes: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
+    """Links (rep, least) between vectors that share a pivot list or a band and have like sketches.
 
-    A vector stands in 35 lists, so even one that holds every vector is a
+    A vector stands in 35 pivot lists and some dozen bands, so even one that holds every vector is a
     small part of all postings; the pairs inside are formed block by block.
     """
-    posted = (classes.select("rep", _poster(pivots)("vector").alias("post"))
+    posted = (classes.select("rep", _poster(pivots, *band_shape(size))("vector").alias("post"))
               .select("rep", "post.side_a", "post.side_b", F.explode("post.lists").alias("list")))
     shared = posted.withColumn("n", F.count("*").over(Window.partitionBy("list"))).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_VECTORS).cast("int")
@@ -143,8 +157,9 @@ def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
 
     Pivots are a sample of the vectors that grows with the cube root of their
     number. Every vector is posted under each choice of three of its seven
-    nearest pivots, so two vectors meet if they share three. Those that meet
-    by chance are told apart by sketches. The others form groups, directly or
+    nearest pivots, so two vectors meet if they share three. Like vectors far
+    from all pivots may not, so vectors also meet if they lie on the same sides
+    of a band of random planes. Those that meet by chance are told apart by sketches. The others form groups, directly or
     through others, in which all cosines are computed in double precision.
     Equal vectors are looked up once.
 
@@ -164,7 +179,7 @@ def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     if not size:
         return rows.select(F.col("id").alias(id_col), alone.alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     drawn = classes.select("rep", "vector").orderBy(F.xxhash64("rep"), "rep").limit(pivot_count(size)).toPandas()
-    links = save_table(_candidates(classes, _unit(drawn["vector"], width)), "candidates")
+    links = save_table(_candidates(classes, _unit(drawn["vector"], width), size), "candidates")
     groups = connected_components(links, "rep", "least")
     groups = save_table(groups.withColumnRenamed("node", "rep"), "groups")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))

@@ -149,6 +149,19 @@ def test_vector_links(spark, monkeypatch, block):
     assert all(got[i].n_links == 0 and got[i].kept for i in (202, 203, 204))
 
 
+def test_isolated_pairs_at_the_threshold_are_linked(spark):
+    rng = np.random.default_rng(4)
+    first = rng.normal(size=(2000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = rng.normal(size=first.shape)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    second = 0.901 * first + np.sqrt(1 - 0.901**2) * aside
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    got = pivots.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert got.where("n_links = 1").count() >= 0.995 * len(rows)
+
+
 def test_toxic_documents_of_the_held_out_fold(spark):
     """Made-up insults, some in forms that only the held-out documents use."""
     rng, rows = random.Random(3), []
