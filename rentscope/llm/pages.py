@@ -121,43 +121,50 @@ def main_text(lines: list[Line], neighbour: list[Line] | None) -> tuple[str, int
 
 
 def _likeness(a: str, b: str) -> int:
-    """Leading path segments that two URLs of a host share; -1 for different hosts."""
+    """Leading path segments that two URLs of a host share; -1 for different hosts or none."""
     x, y = a.split("/"), b.split("/")
     same = next((k for k, (p, q) in enumerate(zip(x, y)) if p != q), min(len(x), len(y)))
-    return same if same else -1
+    return same if same and x[0] else -1
+
+
+def _content(lines: list[Line]) -> list[str]:
+    return [x.text for x in lines if not x.framed]
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     before: tuple[str, list[Line]] | None = None
-    held: tuple | None = None
+    held: list[tuple] = []  # successive pages of equal content, which say nothing about each other
 
-    def finish(after: tuple[str, list[Line]] | None) -> tuple:
-        page, url, place, lines = held
-        near = [(_likeness(place, other[0]), -k, other[1]) for k, other in enumerate((before, after)) if other]
-        best = max(near, key=lambda x: x[:2], default=(-1, 0, None))
-        text, shared = main_text(lines, best[2] if best[0] > 0 else None)
-        return page, url, text, len(text), shared
+    def finish(after: tuple[str, list[Line]] | None) -> Iterator[tuple]:
+        for page, url, place, lines in held:
+            near = [(_likeness(place, other[0]), -k, other[1]) for k, other in enumerate((before, after)) if other]
+            best = max(near, key=lambda x: x[:2], default=(-1, 0, None))
+            text, shared = main_text(lines, best[2] if best[0] > 0 else None)
+            yield page, url, text, len(text), shared
 
     columns = ["page_id", "url", "text", "n_chars", "n_shared"]
     for batch in batches:
         out = []
         for page, url, place, source in zip(batch["page_id"], batch["url"], batch["place"], batch["html"]):
             lines = page_lines(source)
-            if held is not None:
-                out.append(finish((place, lines)))
-                before = (held[2], held[3])
-            held = (None if pd.isna(page) else int(page), url, place, lines)
+            if held and lines == held[-1][3]:
+                lines = held[-1][3]  # one copy in memory
+            elif held and _content(lines) != _content(held[-1][3]):
+                out += finish((place, lines))
+                before, held = held[-1][2:], []
+            held.append((None if pd.isna(page) else int(page), url, place, lines))
         yield pd.DataFrame(out, columns=columns).astype({"page_id": "Int64"})
-    if held is not None:
-        yield pd.DataFrame([finish(None)], columns=columns).astype({"page_id": "Int64"})
+    if held:
+        yield pd.DataFrame(finish(None), columns=columns).astype({"page_id": "Int64"})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Return page_id, url, text, n_chars and n_shared (lines that the nearest page has too).
 
     Pages are sorted by host and URL path, so a page's nearest relatives are
-    its neighbours; the one with more leading path segments in common is
-    aligned with it, line by line. Pages stream by one at a time, and a busy
+    its neighbours; copies are passed over, and of the next pages on either side
+    the one with more leading path segments in common is aligned with it, line
+    by line. Pages stream by one at a time, and a busy
     host spreads over many tasks. At the edge of a task only one neighbour is seen.
 
     A null or empty page has an empty text. Pages without a URL, or alone on

@@ -238,6 +238,16 @@ def test_page_text():
     assert pages.main_text(pages.page_lines(None), plain) == ("", 0)
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    """Made-up pages without an article element; the first three are one page."""
+    page = "<body><div>All rights reserved</div><div>{} text</div>"
+    rows = [(1, "http://a.org/x", page.format("Own")), (2, "http://a.org/x", page.format("Own")), (3, "http://a.org/x?again", page.format("Own")),
+            (4, "http://a.org/y", page.format("Other")), (5, None, page.format("Lost")), (6, None, page.format("Found"))]
+    got = {r.page_id: r.text for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == {1: "Own text", 2: "Own text", 3: "Own text", 4: "Other text",
+                   5: "All rights reserved\nLost text", 6: "All rights reserved\nFound text"}
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
