@@ -105,6 +105,15 @@ def hex_id(q: Column, r: Column) -> Column:
     return F.concat_ws("_", q.cast("string"), r.cast("string"))
 
 
+def outline(q: Column, r: Column, edge: float = EDGE_M) -> Column:
+    """The cell's six corners in degrees as struct(x, y), counter-clockwise from the northernmost, and that one again."""
+    def corner(angle: int) -> Column:
+        east, north = (edge * f(math.radians(angle)) for f in (math.cos, math.sin))
+        return F.struct(lon_of(centre_x(q, r, edge) + east).alias("x"), lat_of(centre_y(r, edge) + north).alias("y"))
+
+    return F.array(*[corner(angle) for angle in (90, 150, 210, 270, 330, 30, 90)])
+
+
 def segment_meets_cell(x1: Column, y1: Column, x2: Column, y2: Column, q: Column, r: Column, edge: float = EDGE_M) -> Column:
     """True when the segment and the closed hexagon share a point (separating-axis test).
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from rentscope.operators.cleaning import ARRIVAL_ORDER
 from rentscope.operators.dedupe import first_per_key
 from rentscope.operators.nearest import nearest_places
 from rentscope.plans.cleaning import cleaned_table as cleaned
-from rentscope.session import save_table, saved_stage
+from rentscope.session import save_table, saved_stage, stage_path
+from rentscope.sources.boundaries import write_geojson
 from rentscope.sources.schemas import ENRICHED_COLUMNS
 from rentscope.sources.tables import read_snapshots, read_table, table_path
 
@@ -302,3 +305,21 @@ def zone_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing count and median monthly rent per fare zone, after cleaning and outlier filters."""
     return _rent_summary(_kept_for_rents(spark, data_dir), zone_layer(spark, data_dir), ["placemark_id"], "Name", "zone")
 
+
+def cell_rents(cells: DataFrame, listings: DataFrame) -> DataFrame:
+    """Every cell with its outline, the number of listings in it and their median price.
+
+    A listing's repeated rows count once. Cells without listings have 0 and a null median.
+    """
+    rents = listings.select("id", "hex_id", "price").distinct().groupBy("hex_id").agg(
+        F.count(F.lit(1)).alias("listings"), F.median(F.col("price").cast("double")).alias("median_price"))
+    return cells.join(rents, "hex_id", "left").select(
+        "hex_id", H.outline(F.col("q"), F.col("r")).alias("ring"), "NoiseClass", "zone_hex",
+        F.coalesce("listings", F.lit(0)).cast("long").alias("listings"), "median_price")
+
+
+def hex_rent_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell outlines with their rents, noise band and fare zone, also written as a GeoJSON layer for maps."""
+    rents = save_table(cell_rents(build_hex_cells(spark, data_dir), processed(spark, data_dir)), "cell-rents")
+    write_geojson(rents, "ring", stage_path(spark, "maps", f"cell-rents-{uuid.uuid4().hex[:12]}"))
+    return rents

@@ -1,4 +1,4 @@
-"""Read boundary files, GeoJSON and KML, into one polygon layer for the spatial joins.
+"""Read boundary files, GeoJSON and KML, into one polygon layer for the spatial joins, and write map layers.
 
 Both readers give one row per polygon: layer, feature_id, part (the polygon's
 place in its feature), name, and rings (the shell, then the holes, as longitude
@@ -7,6 +7,7 @@ x and latitude y). A malformed file fails the job.
 
 from __future__ import annotations
 
+import math
 import sys
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
@@ -79,3 +80,20 @@ def read_kml(spark: SparkSession, path: str, layer: str) -> DataFrame:
 def boundary_layers(spark: SparkSession, boroughs_geojson: str, zones_kml: str) -> DataFrame:
     """Borough and fare-zone polygons from their files as one layer."""
     return read_geojson(spark, boroughs_geojson, "borough").unionByName(read_kml(spark, zones_kml, "zone"))
+
+
+def write_geojson(rows: DataFrame, ring: str, path: str, features_per_file: int = 100_000) -> None:
+    """Write rows as Polygon features, the other columns as their properties.
+
+    ``ring`` holds a closed outline as points (x, y). Each file under ``path``
+    is a whole feature collection; a layer of up to ``features_per_file`` rows
+    is one file.
+    """
+    points = F.transform(ring, lambda p: F.array(p["x"], p["y"]))
+    feature = F.struct(F.lit("Feature").alias("type"), F.struct(F.lit("Polygon").alias("type"), F.array(points).alias("coordinates")).alias("geometry"),
+                       F.struct(*[c for c in rows.columns if c != ring]).alias("properties"))
+    files = max(1, math.ceil(rows.count() / features_per_file))
+    place = F.pmod(F.xxhash64(F.to_json(feature)), F.lit(files)).alias("file")
+    collected = rows.select(place, F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature")).groupBy("file").agg(F.collect_list("feature").alias("features"))
+    whole = F.concat(F.lit('{"type":"FeatureCollection","features":['), F.array_join("features", ","), F.lit("]}"))
+    collected.select(whole.alias("value"), F.col("file").cast("int").alias("file")).repartitionById(files, "file").select("value").write.text(path)
