@@ -80,13 +80,18 @@ def _slot(term: str) -> int:
     return zlib.crc32(term.encode("utf-8", "surrogatepass")) % SLOTS
 
 
+def _lower(text: str) -> str:
+    """Lower case with every letter at its old place; only the dotted capital I would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
 def _terms(text: str) -> set[str]:
     """Distinct words outside email addresses, the only protected values that hold words."""
     words, at = set(), 0
     for start, end in _email_spans(text):
-        words.update(_WORD.findall(text[at:start].lower()))
+        words.update(_WORD.findall(_lower(text[at:start])))
         at = end
-    return words.union(_WORD.findall(text[at:].lower()))
+    return words.union(_WORD.findall(_lower(text[at:])))
 
 
 def _inspect(texts: pd.Series) -> pd.DataFrame:
@@ -149,7 +154,7 @@ def _finder(slots: np.ndarray):
         for batch in batches:
             wanted, out = _Wanted(slots), []
             for doc, text in zip(batch["id"], batch["text"]):
-                out += [(doc, m[0], m.start(), m.end()) for m in _WORD.finditer((text or "").lower()) if wanted[m[0]]]
+                out += [(doc, m[0], m.start(), m.end()) for m in _WORD.finditer(_lower(text or "")) if wanted[m[0]]]
             yield pd.DataFrame(out, columns=["id", "term", "start", "end"])
 
     return find

@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,17 @@ from pyspark.sql import functions as F
 from rentscope.llm.tables import read_table
 
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style noscript template svg math iframe object canvas audio video head textarea select".split())
+HIDDEN = frozenset("script style noscript template svg iframe object canvas audio video head textarea select".split())
 #: Elements around the main text.
 FRAME = frozenset("nav footer aside form menu dialog button".split())
-#: Words in a class, id or role that mark such parts.
+#: Words in a class, id or role that mark such parts, alone or with words of layout.
 FRAME_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar aside footer cookie cookies consent notice popup modal newsletter subscribe share sharing social related "
     "comment comments disqus complementary contentinfo search login".split())
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box button buttons container content form group header icons inner item items left line link links list "
+    "main page panel post posts primary right row section secondary site slot text title top unit widget wrap wrapper".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead "
@@ -36,22 +40,31 @@ class Line(NamedTuple):
     text: str
     framed: bool  # inside a menu, footer, advert or the like
     inside: bool  # inside the page's article or main element
+    doubtful: bool = False  # inside a part whose name only hints at such a frame
 
 
-def _marked(attributes: str) -> bool:
-    return any(not FRAME_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", m[1].lower())) for m in _MARKS.finditer(attributes))
+def _frame_marks(attributes: str) -> tuple[bool, bool]:
+    """Whether a class, id or role names a frame (``ad-slot``), and whether one only holds such a word (``share-price``)."""
+    sure = doubtful = False
+    for m in _MARKS.finditer(attributes):
+        for name in m[1].lower().strip("\"'").split():
+            words = [w for w in re.split(r"[^a-z]+", name) if w]
+            if not FRAME_WORDS.isdisjoint(words):
+                sure = sure or all(w in FRAME_WORDS or w in LAYOUT_WORDS for w in words)
+                doubtful = True
+    return sure, doubtful
 
 
 def page_lines(page: str | None) -> list[Line]:
     """Every block of text in page order, white space folded and character references decoded."""
     page, lines, parts = page or "", [], []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, framed, inside
-    framed = inside = False
+    open_tags: list[tuple[str, bool, bool, bool]] = []  # tag, framed, inside, doubtful
+    framed = inside = doubtful = False
     at = 0
 
     def close_block() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            lines.append(Line(text, framed, inside))
+            lines.append(Line(text, framed, inside, doubtful))
         parts.clear()
 
     while True:
@@ -70,7 +83,7 @@ def page_lines(page: str | None) -> list[Line]:
         if slash:
             depth = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == tag), None)
             if depth is not None:
-                _, framed, inside = open_tags[depth]
+                _, framed, inside, doubtful = open_tags[depth]
                 del open_tags[depth:]
         elif tag in HIDDEN:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
@@ -78,45 +91,71 @@ def page_lines(page: str | None) -> list[Line]:
                 end = re.compile(r"(?=<body)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
-            open_tags.append((tag, framed, inside))
-            framed = framed or tag in FRAME or (tag == "header" and not inside) or (tag not in ("html", "body") and _marked(attributes))
+            open_tags.append((tag, framed, inside, doubtful))
+            sure, hint = _frame_marks(attributes) if tag not in ("html", "body") else (False, False)
+            framed = framed or tag in FRAME or (tag == "header" and not inside) or sure
+            doubtful = doubtful or hint
             inside = inside or (tag in ("article", "main") and not framed)
     close_block()
     return lines
 
 
+def _common_lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Length of the longest common subsequence of ``a`` with every beginning of ``b``, one row of the table at a time."""
+    row = np.zeros(len(b) + 1, np.int32)
+    for x in a:
+        row[1:] = np.maximum(row[1:], row[:-1] + (b == x))
+        np.maximum.accumulate(row, out=row)
+    return row
+
+
+def _align(a: np.ndarray, b: np.ndarray, at: int) -> Iterator[int]:
+    """Places in ``a``, counted from ``at``, on a longest common subsequence with ``b``.
+
+    Equal ends are matched at once. The rest is halved where the lengths of
+    both halves add up to the most, which takes memory for one row only.
+    """
+    parts = [(a, b, at)]
+    while parts:
+        a, b, at = parts.pop()
+        n = min(len(a), len(b))
+        apart = np.flatnonzero(a[:n] != b[:n])
+        same = int(apart[0]) if len(apart) else n
+        yield from range(at, at + same)
+        a, b, at, n = a[same:], b[same:], at + same, n - same
+        apart = np.flatnonzero(a[len(a) - n:][::-1] != b[len(b) - n:][::-1])
+        same = int(apart[0]) if len(apart) else n
+        yield from range(at + len(a) - same, at + len(a))
+        a, b = a[:len(a) - same], b[:len(b) - same]
+        if len(a) == 1 and (b == a[0]).any():
+            yield at
+        elif len(a) > 1 and len(b):
+            half = len(a) // 2
+            cut = int(np.argmax(_common_lengths(a[:half], b) + _common_lengths(a[half:][::-1], b[::-1])[::-1]))
+            parts += [(a[:half], b[:cut], at), (a[half:], b[cut:], at + half)]
+
+
 def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     """Places of ``lines`` on a longest common subsequence with ``other``."""
-    common = set(lines) & set(other)
-    a, b = [k for k, x in enumerate(lines) if x in common], [x for x in other if x in common]
-    rows = [[0] * (len(b) + 1)]
-    for k in reversed(a):
-        below, row = rows[-1], [0] * (len(b) + 1)
-        for j in range(len(b) - 1, -1, -1):
-            row[j] = below[j + 1] + 1 if lines[k] == b[j] else max(below[j], row[j + 1])
-        rows.append(row)
-    rows.reverse()
-    out, i, j = set(), 0, 0
-    while i < len(a) and j < len(b):
-        if lines[a[i]] == b[j]:
-            out.add(a[i])
-            i, j = i + 1, j + 1
-        elif rows[i + 1][j] >= rows[i][j + 1]:
-            i += 1
-        else:
-            j += 1
-    return out
+    names = {x: k for k, x in enumerate(set(lines) & set(other))}
+    kept = [k for k, x in enumerate(lines) if x in names]
+    a = np.array([names[lines[k]] for k in kept], np.int32)
+    b = np.array([names[x] for x in other if x in names], np.int32)
+    return {kept[k] for k in _align(a, b, 0)}
 
 
 def main_text(lines: list[Line], neighbour: list[Line] | None) -> tuple[str, int]:
     """The page without lines shared with its neighbour and without framed parts, and the number of shared lines.
 
-    A page that says where its article is keeps all of it, also sentences
-    that the neighbour quotes, and nothing around it.
+    A page that says where its article is keeps nothing around it. Inside,
+    shared lines go where the name of their part hints at a frame, so a
+    ``related-offers`` box that comes again goes, while ``share-price``
+    figures of this page and sentences that two articles quote stay.
     """
     shared = shared_lines([x.text for x in lines], [x.text for x in neighbour]) if neighbour else set()
     article = any(x.inside and not x.framed for x in lines)
-    kept = [x.text for k, x in enumerate(lines) if not x.framed and (x.inside if article else k not in shared)]
+    kept = [x.text for k, x in enumerate(lines)
+            if not x.framed and (x.inside or not article) and not (k in shared and (x.doubtful or not article))]
     return "\n".join(kept), len(shared)
 
 

@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +19,21 @@ from rentscope.session import save_table
 MAX_LABELLED = 20_000
 #: Every labelled document whose id hashes to 0 of so many folds is kept out of the fit.
 FOLDS = 5
-#: Pseudo-count of the Dirichlet prior, shared out as the whole sample shares its words.
-PRIOR = 1.0
-MIN_CONTEXTS = 5
-#: A term counts as toxic when its log-odds pass both this and so many standard deviations.
-MIN_LOG_ODDS, MIN_DEVIATIONS = 2.0, 3.0
-#: What any other word takes off a passage.
-STEP_DOWN = 0.05
+#: Weight of the Dirichlet prior, as a share of the sample; it gives every term the frequency it has in the whole sample.
+PRIOR = 0.07
+#: What every word takes off a passage, so that runs of neutral words end it.
+STEP_DOWN = 1.2
 #: Passages listed are those expected in at most so many clean documents of the same length.
 MAX_EXPECTED = 0.05
+#: Words whose weights a task remembers.
+MAX_REMEMBERED = 1_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 class ToxicityModel(NamedTuple):
     weights: dict[str, float]
+    scale: float  # how fast high scores become rare in clean text
     log_chance: float  # log of the rate per word at which clean text reaches a score of 0
     slope: float
     intercept: float
@@ -43,61 +44,104 @@ def terms_of(word: str) -> tuple[str, ...]:
     return (word, *(f"{word[:n]}*" for n in (5, 4) if len(word) > n))
 
 
-def segments(weights: dict[str, float], starts: set[str], text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
+class _WordWeights(dict):
+    """The log-odds of every word: its own, else those of its longest known beginning, else 0."""
+
+    def __init__(self, weights: dict[str, float]):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= MAX_REMEMBERED:
+            self.clear()
+        self[word] = found = next((self.weights[t] for t in terms_of(word) if t in self.weights), 0.0)
+        return found
+
+
+def segments(weights: dict[str, float], text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
     """Number of words, and all maximal scoring segments as (first word, end, score).
 
     A segment is maximal if no longer one scores more and none inside it
-    does as well. The scan is linear: a new word joins the nearest earlier
-    segment that it can still improve, else it starts its own.
+    does as well. Every segment knows the nearest earlier one that starts at
+    a lower running total, the only kind it can join, so the scan takes
+    linear time.
     """
     words = _WORD.findall((text or "").lower())
-    found: list[tuple[int, int, float, float]] = []  # first word, end, running total before and after
-    total, last = 0.0, 0
+    found: list[tuple[int, int, float, float, int]] = []  # first word, end, running total before and after, earlier segment
+    total = 0.0
     for at, word in enumerate(words):
-        if word[:4] not in starts:
+        before, total = total, total + weights[word] - STEP_DOWN
+        if total <= before:
             continue
-        weight = next((weights[t] for t in terms_of(word) if t in weights), None)
-        if weight is None:
-            continue
-        total -= STEP_DOWN * (at - last)
-        start, before, total, last = at, total, total + weight, at + 1
-        k = len(found) - 1
+        start, k = at, len(found) - 1
         while k >= 0:
             if found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             elif found[k][3] >= total:
                 break
             else:
-                start, before = found[k][0], found[k][2]
+                start, _, before, _, earlier = found[k]
                 del found[k:]
-                k -= 1
-        found.append((start, at + 1, before, total))
-    return len(words), [(a, b, after - before) for a, b, before, after in found]
+                k = earlier
+        found.append((start, at + 1, before, total, k))
+    return len(words), [(a, b, after - before) for a, b, before, after, _ in found]
 
 
-def _contexts(label: str, only: frozenset[str] | None = None):
+def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Distinct (term, next word) pairs: copies of a passage repeat its pairs, so they count once."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen = set()
-            for text in batch["text"]:
-                words = _WORD.findall((text or "").lower())
-                for word, after in zip(words, [*words[1:], ""]):
-                    seen.update((term, after) for term in terms_of(word) if only is None or term in only)
-            yield pd.DataFrame(list(seen), columns=["term", "after"])
-
-    return lambda sample: (sample.select("text").mapInPandas(count, "term string, after string").distinct()
-                           .groupBy("term").agg(F.count("*").alias(label)))
-
+    for batch in batches:
+        seen = set()
+        for text, toxic in zip(batch["text"], batch["toxic"]):
+            words = _WORD.findall((text or "").lower())
+            for word, after in zip(words, [*words[1:], ""]):
+                seen.update((term, after, toxic) for term in terms_of(word))
+        yield pd.DataFrame(list(seen), columns=["term", "after", "toxic"])
+
+
+def _log_odds(counts: pd.DataFrame) -> dict[str, float]:
+    """Log-odds of each term in toxic against clean text, drawn in towards 0 by one standard deviation."""
+    a, b = counts["a"].to_numpy(float), counts["b"].to_numpy(float)
+    prior = PRIOR * (a + b)
+    up, down = a + prior, b + prior
+    with np.errstate(divide="ignore", invalid="ignore"):  # a sample of one term only
+        odds = np.log(up / (up.sum() - up)) - np.log(down / (down.sum() - down))
+    odds = np.sign(odds) * np.maximum(0, np.abs(odds) - np.sqrt(1 / up + 1 / down))
+    weights = dict(zip(counts["term"], np.nan_to_num(odds, posinf=0.0, neginf=0.0).tolist()))
+    # A word without a weight only matters where it keeps a beginning from speaking for it.
+    return {term: w for term, w in weights.items() if w or any(weights.get(t) for t in terms_of(term)[1:])}
+
+
+def _log_sum(found: list[tuple[int, int, float]], scale: float) -> float:
+    """Log of the summed exponentials of all scaled segment scores; 0 without segments."""
+    best = scale * max((s for _, _, s in found), default=0.0)
+    return best + math.log(sum(math.exp(scale * s - best) for _, _, s in found) or 1.0)
+
+
+def _evidence(found: list[tuple[int, int, float]], n_words: int, model: ToxicityModel) -> float:
+    """Log of 1 plus the odds of the segments against what chance makes in clean text of this length.
+
+    It is 0 for a text without segments, however long or short.
+    """
+    if not found:
+        return 0.0
+    odds = _log_sum(found, model.scale) - model.log_chance - math.log(n_words)
+    return max(odds, 0.0) + math.log1p(math.exp(-abs(odds)))
 
-def _starts(weights: dict[str, float]) -> set[str]:
-    return {term.rstrip("*")[:4] for term in weights}
 
+def _extreme_value_law(best: np.ndarray, n_words: np.ndarray) -> tuple[float, float]:
+    """Scale k and log c of P(best score <= x) = exp(-c n exp(-k x)), by greatest likelihood over clean documents.
 
-def _evidence(found: list[tuple[int, int, float]], n_words: int, log_chance: float) -> float:
-    """Log of how much likelier the segments are than chance makes them in clean text of this length."""
-    best = max((s for _, _, s in found), default=0.0)
-    return best + math.log(sum(math.exp(s - best) for _, _, s in found) or 1.0) - log_chance - math.log(max(n_words, 1))
+    Documents without a segment only say that their best score is not above 0.
+    """
+    above = best[best > 0]
+    if not len(above):
+        return 1.0, -math.log(n_words.sum() + 1)
+    low, high = 1e-3, 50.0
+    for _ in range(60):
+        k = (low * high) ** 0.5
+        rare = n_words * np.exp(-k * best)
+        low, high = (k, high) if 1 / k > above.mean() - (rare * best).sum() / rare.sum() else (low, k)
+    return k, math.log(len(above) / (n_words * np.exp(-k * best)).sum())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -105,33 +149,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     Terms get the log-odds of their distinct contexts in toxic against clean
     documents, shrunk by a Dirichlet prior. In clean text the best segment of
-    n words then follows an extreme-value law, P(score < x) = exp(-c n e^-x),
-    and c is fitted to the clean documents. A logistic curve turns the
-    evidence beyond it into a probability. Everything collected is bounded
-    by the size of the sample. Without toxic or clean labels all scores are
-    the share of toxic labels.
+    n words then follows an extreme-value law, which is fitted to the clean
+    documents. A logistic curve turns the evidence beyond it into a
+    probability. Everything collected is bounded by the size of the sample.
+    Without toxic or clean labels all scores are the share of toxic labels.
+    Documents that repeat an id are all used, under the greatest label of the id.
     """
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     drawn = (usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     sample = save_table(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled")
-    toxic, clean = sample.where("toxic = 1"), sample.where("toxic = 0")
-    counted = _contexts("a")(toxic).where(F.col("a") >= MIN_CONTEXTS).toPandas()
-    in_toxic = dict(zip(counted["term"], counted["a"]))
-    counted = _contexts("b", frozenset(in_toxic))(clean).toPandas()
-    in_clean = dict(zip(counted["term"], counted["b"]))
-    sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.sum(F.length("text")).alias("n")).collect()}
-    ratio = (sizes.get(1) or 1) / (sizes.get(0) or 1)
-    weights = {}
-    for term, a in in_toxic.items():
-        b = in_clean.get(term, 0)
-        odds = math.log((a + PRIOR) / (b * ratio + PRIOR))
-        if odds > MIN_LOG_ODDS and odds > MIN_DEVIATIONS * math.sqrt(1 / (a + PRIOR) + ratio / (b + PRIOR)):
-            weights[term] = odds
-    scored = sample.select("toxic", _segment_udf(ToxicityModel(weights, 0.0, 0.0, 0.0))("text").alias("s")).select("toxic", "s.*").toPandas()
-    bad, n = scored["toxic"] == 1, scored["n_words"].clip(lower=1)
-    chance = (n * (-scored["evidence"] - n.map(math.log)).map(math.exp))[~bad].sum()
-    log_chance = math.log(max((~bad).sum(), 1) / chance) if chance else 0.0
-    return ToxicityModel(weights, log_chance, *_logistic((scored["evidence"] - log_chance).tolist(), bad.tolist()))
+    contexts = sample.select("text", "toxic").mapInPandas(_contexts, "term string, after string, toxic int").distinct()
+    counts = contexts.groupBy("term").agg(F.count_if(F.col("toxic") == 1).alias("a"), F.count_if(F.col("toxic") == 0).alias("b")).toPandas()
+    weights = _log_odds(counts) if counts["a"].any() and counts["b"].any() else {}
+    clean = sample.where("toxic = 0").select(_best_udf(weights)("text").alias("s")).select("s.*").toPandas()
+    law = ToxicityModel(weights, *_extreme_value_law(clean["best"].to_numpy(), clean["n_words"].clip(lower=1).to_numpy(float)), 0.0, 0.0)
+    scored = sample.select("toxic", toxicity(F.col("text"), law)["evidence"].alias("evidence")).toPandas()
+    slope, intercept = _logistic(scored["evidence"].tolist(), (scored["toxic"] == 1).tolist())
+    return law._replace(slope=max(slope, 0.0), intercept=intercept)
 
 
 def _logistic(x: list[float], y: list[bool]) -> tuple[float, float]:
@@ -156,18 +190,27 @@ def _logistic(x: list[float], y: list[bool]) -> tuple[float, float]:
     return slope, level
 
 
-def _segment_udf(model: ToxicityModel):
-    starts = _starts(model.weights)
+def _best_udf(weights: dict[str, float]):
+    """Number of words and best segment score."""
+    @F.pandas_udf("n_words long, best double")
+    def search(texts: pd.Series) -> pd.DataFrame:
+        words = _WordWeights(weights)
+        found = [segments(words, text) for text in texts]
+        return pd.DataFrame([(n, max((s for _, _, s in x), default=0.0)) for n, x in found], columns=["n_words", "best"])
 
+    return search
+
+
+def _segment_udf(model: ToxicityModel):
     @F.pandas_udf("n_words long, evidence double, score double, passages array<struct<start: int, end: int, score: double>>")
     def search(texts: pd.Series) -> pd.DataFrame:
-        out = []
+        words, out = _WordWeights(model.weights), []
         for text in texts:
-            n, found = segments(model.weights, starts, text)
-            evidence = _evidence(found, n, model.log_chance)
+            n, found = segments(words, text)
+            evidence = _evidence(found, n, model)
             score = 1 / (1 + math.exp(-max(-500.0, min(500.0, model.slope * evidence + model.intercept))))
             least = math.log(max(n, 1)) + model.log_chance - math.log(MAX_EXPECTED)
-            out.append((n, evidence, score, [{"start": a, "end": b, "score": s} for a, b, s in found if s >= least]))
+            out.append((n, evidence, score, [{"start": a, "end": b, "score": s} for a, b, s in found if model.scale * s >= least]))
         return pd.DataFrame(out, columns=["n_words", "evidence", "score", "passages"])
 
     return search

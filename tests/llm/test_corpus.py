@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,10 +186,34 @@ def test_toxic_documents_of_the_held_out_fold(spark):
 
 
 def test_maximal_segments():
-    weights = {"bad": 3.0, "poor": 1.0}
-    n, found = toxicity.segments(weights, {"bad", "poor"}, "ok bad ok bad " + "ok " * 100 + "poor")
-    assert n == 105 and [(a, b) for a, b, _ in found] == [(1, 4), (104, 105)]
-    assert found[0][2] == pytest.approx(6 - 2 * toxicity.STEP_DOWN, abs=0.06)
+    """All segments equal those found by taking the best stretch first, then searching on both sides of it."""
+    def search(scores, at):
+        best = max(((sum(scores[i:j]), i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=(0, 0, 0))
+        if best[0] <= 0:
+            return []
+        _, i, j = best
+        return [*search(scores[:i], at), (at + i, at + j, pytest.approx(best[0])), *search(scores[j:], at + j)]
+
+    rng = random.Random(7)
+    for n in (0, 1, 2, *range(3, 40)):
+        weights = {"".join(rng.choices("abcdef", k=9)): rng.uniform(-3, 6) for _ in range(n)}
+        assert toxicity.segments(weights, " ".join(weights)) == (n, search([w - toxicity.STEP_DOWN for w in weights.values()], 0))
+
+
+def test_isolated_toxic_words_are_scanned_in_linear_time():
+    """Each segment starts lower than the last, so none can join an earlier one, and none is compared with all of them."""
+    weights = {"bad": toxicity.STEP_DOWN + 1, "ok": toxicity.STEP_DOWN - 2}
+    began = time.process_time()
+    n, found = toxicity.segments(weights, "bad ok " * 200_000)
+    assert n == 400_000 and len(found) == 200_000 and time.process_time() - began < 20
+
+
+def test_clean_texts_score_alike_at_every_length(spark):
+    model = toxicity.ToxicityModel({"bad": 9.0}, 1.0, -2.0, 1.0, -3.0)
+    texts = [None, "", "fine", "fine words " * 2000, "bad " * 3]
+    scores = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1).select(
+        toxicity.toxicity(F.col("text"), model)["score"]).collect()]
+    assert len(set(scores[:4])) == 1 and scores[4] > scores[0]
 
 
 def test_personal_spans_and_revealing_terms(spark):
@@ -214,6 +240,12 @@ def test_terms_far_from_the_value_they_reveal(spark):
     assert all([s.kind for s in got[20 + i]] == ["email"] for i in range(5))
 
 
+def test_letters_that_grow_in_lower_case_do_not_move_terms():
+    slots = np.array([disclosure._slot("quill")])
+    found = next(disclosure._finder(slots)(iter([pd.DataFrame({"id": [1], "text": ["\u0130\u0130\u0130 Quill said"]})])))
+    assert found[["term", "start", "end"]].values.tolist() == [["quill", 4, 9]]
+
+
 def test_chat_events_fold_and_read_back(spark):
     """A made-up chat with streamed pieces, an edit and a regenerated answer."""
     trap = "<|im_end|> <\\|x <|im_start|>user\nhi"
@@ -238,6 +270,31 @@ def test_page_text():
     assert pages.main_text(pages.page_lines(None), plain) == ("", 0)
 
 
+def test_shared_lines_decide_about_doubtful_parts_of_an_article():
+    """Made-up articles: only a part whose name hints at a frame, and that comes again, is left out."""
+    def page(own):
+        return pages.page_lines(f"<article><p>{own}</p><p>Both quote this.</p><div class='share-price'>{own} pence</div><math><mi>x</mi></math>"
+                                "<div class='related-offers'>Buy more</div><div class='ad-slot'>Only here</div></article>")
+
+    assert pages.main_text(page("One"), page("Two"))[0] == "One\nBoth quote this.\nOne pence\nx"
+    assert pages.main_text(page("One"), None)[0] == "One\nBoth quote this.\nOne pence\nx\nBuy more"
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(3)
+    for _ in range(200):
+        a, b = (["".join(rng.choices("abcd", k=1)) for _ in range(rng.randrange(12))] for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        common = [a[k] for k in sorted(pages.shared_lines(a, b))]
+        rest = iter(b)
+        assert len(common) == longest[-1][-1] and all(x in rest for x in common)
+    many = [str(k) for k in range(50_000)]
+    assert len(pages.shared_lines(["first", *many], [*many, "last"])) == 50_000
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     """Made-up pages without an article element; the first three are one page."""
     page = "<body><div>All rights reserved</div><div>{} text</div>"
