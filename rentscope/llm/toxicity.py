@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,21 @@ MAX_REMEMBERED = 1_000_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+class TermWeights:
+    """Log-odds by hashed term in two arrays, which take 16 bytes a term."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+
+    def get(self, term: str) -> float | None:
+        key = np.uint64(xxhash.xxh64_intdigest(term.encode("utf-8", "surrogatepass"), seed=42)).astype(np.int64)  # as Spark hashes it
+        at = self.keys.searchsorted(key)
+        return float(self.values[at]) if at < len(self.keys) and self.keys[at] == key else None
+
+
 class ToxicityModel(NamedTuple):
-    weights: dict[str, float]
+    weights: TermWeights | dict[str, float]
     scale: float  # how fast high scores become rare in clean text
     log_chance: float  # log of the rate per word at which clean text reaches a score of 0
     slope: float
@@ -47,18 +61,18 @@ def terms_of(word: str) -> tuple[str, ...]:
 class _WordWeights(dict):
     """The log-odds of every word: its own, else those of its longest known beginning, else 0."""
 
-    def __init__(self, weights: dict[str, float]):
+    def __init__(self, weights: TermWeights | dict[str, float]):
         super().__init__()
         self.weights = weights
 
     def __missing__(self, word: str) -> float:
         if len(self) >= MAX_REMEMBERED:
             self.clear()
-        self[word] = found = next((self.weights[t] for t in terms_of(word) if t in self.weights), 0.0)
+        self[word] = found = next((w for t in terms_of(word) if (w := self.weights.get(t)) is not None), 0.0)
         return found
 
 
-def segments(weights: dict[str, float], text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
+def segments(weights: Mapping[str, float], text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
     """Number of words, and all maximal scoring segments as (first word, end, score).
 
     A segment is maximal if no longer one scores more and none inside it
@@ -98,17 +112,14 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(list(seen), columns=["term", "after", "toxic"])
 
 
-def _log_odds(counts: pd.DataFrame) -> dict[str, float]:
+def _log_odds(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Log-odds of each term in toxic against clean text, drawn in towards 0 by one standard deviation."""
-    a, b = counts["a"].to_numpy(float), counts["b"].to_numpy(float)
     prior = PRIOR * (a + b)
     up, down = a + prior, b + prior
     with np.errstate(divide="ignore", invalid="ignore"):  # a sample of one term only
         odds = np.log(up / (up.sum() - up)) - np.log(down / (down.sum() - down))
     odds = np.sign(odds) * np.maximum(0, np.abs(odds) - np.sqrt(1 / up + 1 / down))
-    weights = dict(zip(counts["term"], np.nan_to_num(odds, posinf=0.0, neginf=0.0).tolist()))
-    # A word without a weight only matters where it keeps a beginning from speaking for it.
-    return {term: w for term, w in weights.items() if w or any(weights.get(t) for t in terms_of(term)[1:])}
+    return np.nan_to_num(odds, posinf=0.0, neginf=0.0)
 
 
 def _log_sum(found: list[tuple[int, int, float]], scale: float) -> float:
@@ -159,8 +170,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     drawn = (usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     sample = save_table(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled")
     contexts = sample.select("text", "toxic").mapInPandas(_contexts, "term string, after string, toxic int").distinct()
-    counts = contexts.groupBy("term").agg(F.count_if(F.col("toxic") == 1).alias("a"), F.count_if(F.col("toxic") == 0).alias("b")).toPandas()
-    weights = _log_odds(counts) if counts["a"].any() and counts["b"].any() else {}
+    counts = contexts.groupBy("term").agg(F.count_if(F.col("toxic") == 1).alias("a"), F.count_if(F.col("toxic") == 0).alias("b")).select(
+        F.xxhash64("term").alias("key"), "a", "b").toPandas()
+    usable = counts["a"].any() and counts["b"].any()
+    weights = TermWeights(counts["key"].to_numpy(), _log_odds(counts["a"].to_numpy(float), counts["b"].to_numpy(float))) if usable else {}
     clean = sample.where("toxic = 0").select(_best_udf(weights)("text").alias("s")).select("s.*").toPandas()
     law = ToxicityModel(weights, *_extreme_value_law(clean["best"].to_numpy(), clean["n_words"].clip(lower=1).to_numpy(float)), 0.0, 0.0)
     scored = sample.select("toxic", toxicity(F.col("text"), law)["evidence"].alias("evidence")).toPandas()
@@ -190,11 +203,12 @@ def _logistic(x: list[float], y: list[bool]) -> tuple[float, float]:
     return slope, level
 
 
-def _best_udf(weights: dict[str, float]):
+def _best_udf(weights: TermWeights | dict[str, float]):
     """Number of words and best segment score."""
+    words = _WordWeights(weights)
+
     @F.pandas_udf("n_words long, best double")
     def search(texts: pd.Series) -> pd.DataFrame:
-        words = _WordWeights(weights)
         found = [segments(words, text) for text in texts]
         return pd.DataFrame([(n, max((s for _, _, s in x), default=0.0)) for n, x in found], columns=["n_words", "best"])
 
@@ -202,9 +216,11 @@ def _best_udf(weights: dict[str, float]):
 
 
 def _segment_udf(model: ToxicityModel):
+    words = _WordWeights(model.weights)
+
     @F.pandas_udf("n_words long, evidence double, score double, passages array<struct<start: int, end: int, score: double>>")
     def search(texts: pd.Series) -> pd.DataFrame:
-        words, out = _WordWeights(model.weights), []
+        out = []
         for text in texts:
             n, found = segments(words, text)
             evidence = _evidence(found, n, model)
