@@ -179,24 +179,26 @@ def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     if not size:
         return rows.select(F.col("id").alias(id_col), alone.alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     drawn = classes.select("rep", "vector").orderBy(F.xxhash64("rep"), "rep").limit(pivot_count(size)).toPandas()
+    # Tables as long as the vectors are joined by sorting; a broadcast would pass them through the driver.
     links = save_table(_candidates(classes, _unit(drawn["vector"], width), size), "candidates")
     groups = connected_components(links, "rep", "least")
     groups = save_table(groups.withColumnRenamed("node", "rep"), "groups")
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    dealt = (groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+    large = F.broadcast(blocks.where("blocks > 1"))  # at most one for every BLOCK_VECTORS vectors
+    dealt = (groups.join(large, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
              .select("rep", "component", "block", F.explode(_block_pairs(F.col("blocks"), F.col("block"))).alias("pair"))
              .select("rep", "component", "block", "pair.*"))
-    found = save_table(classes.select("rep", "n", "vector").join(dealt, "rep").groupBy("component", "i", "j")
+    found = save_table(classes.select("rep", "n", "vector").join(dealt.hint("merge"), "rep").groupBy("component", "i", "j")
                        .applyInPandas(_linker(width), "rep long, links long, least long"), "vector-links")
     # A group compared in one block already knows its least id; only split groups still have to be joined up.
     split = not blocks.where("blocks > 1").isEmpty()
     reached = (connected_components(found.select("rep", "least"), "rep", "least").withColumnRenamed("node", "rep") if split
                else found.select("rep", F.col("least").alias("component")))
-    summed = classes.select("key_a", "key_b", "rep", "n").join(found.groupBy("rep").agg(F.sum("links").alias("links")), "rep", "left").join(reached, "rep", "left")
-    result = valid.select("id", *key).distinct().join(summed, ["key_a", "key_b"]).groupBy("id").agg(
+    summed = classes.select("key_a", "key_b", "rep", "n").join(found.groupBy("rep").agg(F.sum("links").alias("links")).hint("merge"), "rep", "left").join(reached.hint("merge"), "rep", "left")
+    result = valid.select("id", *key).distinct().join(summed.hint("merge"), ["key_a", "key_b"]).groupBy("id").agg(
         F.sum(F.col("n") - 1 + F.coalesce("links", alone)).alias("n_links"), F.min(F.coalesce("component", "rep")).alias("component_id"))
     component = F.coalesce("component_id", "id")
-    return rows.select("id").join(result, "id", "left").select(
+    return rows.select("id").join(result.hint("merge"), "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", alone).alias("n_links"), component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 

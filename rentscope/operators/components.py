@@ -13,8 +13,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     Each pass hangs every node's larger neighbours on its smallest one, then
     does the same for its smaller neighbours, so chains shrink to stars in a
-    logarithmic number of passes. A pass is two grouped minima and two joins;
-    nothing needs a whole component in one place. Null ends are ignored, and
+    logarithmic number of passes. A pass is two grouped minima and two joins,
+    sorted ones, as the driver would hold a broadcast table of links; nothing
+    needs a whole component in one place. Null ends are ignored, and
     nodes without links are not returned.
     """
     a, b = F.col(left), F.col(right)
@@ -32,9 +33,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 def _shrink(pairs: DataFrame) -> DataFrame:
     both = pairs.union(pairs.select("v", "u"))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    pairs = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    pairs = both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
     least = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    return (pairs.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return (pairs.join(least.hint("merge"), "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .union(least.select("u", "m")).distinct())
 
 

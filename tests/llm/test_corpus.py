@@ -316,3 +316,9 @@ def test_empty_tables(spark):
     assert pages.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert pivots.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert sharding.number_slots(sharding.assign_shards(none), "shard", "doc_id").count() == 0
+
+
+def test_links_do_not_pass_through_the_driver(spark):
+    """Tables as long as the vectors are never broadcast, however small they look."""
+    rows = spark.createDataFrame([(i, [1.0, float(i % 3)]) for i in range(30)], "vec_id long, embedding array<float>")
+    assert "BroadcastHashJoin" not in pivots.linked_vectors(rows)._jdf.queryExecution().executedPlan().toString()
