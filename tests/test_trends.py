@@ -87,3 +87,11 @@ def test_dearer_month_moves_only_its_own_index(spark):
     assert all(after[k] - before[k] == pytest.approx(math.log(2) * (k == ("month", later)), abs=1e-9) for k in before)
     index = {str(r.month): r for r in market.rent_index(spark, data_dir("sf0.001")).collect()}
     assert index[min(index)]["index"] == pytest.approx(100) and sum(r.listings for r in index.values()) == rows.count()
+
+
+def test_first_months_do_not_pass_through_the_driver(spark):
+    """Both tables have a row for every listing, so neither is broadcast, however small it looks."""
+    listings = spark.range(9).selectExpr("id", "'Camden' AS borough", "'Flat' AS propertyType", "'Furnished' AS furnishType", "1 AS bedrooms", "id + 900 AS price")
+    items = spark.range(9).selectExpr("id", "timestamp'2024-01-05' AS scraped_at", "'a' AS source_file", "id AS file_pos")
+    rows = market.priced_by_first_month(listings, items)
+    assert rows.count() == 9 and "BroadcastHashJoin" not in rows._jdf.queryExecution().executedPlan().toString()
