@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators import sampling as S
+from rentscope.plans import features
 
 
 def _h(seed, key):
@@ -78,3 +79,11 @@ def test_positions_do_not_depend_on_partitioning(spark):
     a = {(r.id, r.b): r.position for r in S.seeded_positions(df.repartition(1), "id", ["b"]).collect()}
     b = {(r.id, r.b): r.position for r in S.seeded_positions(df.repartition(7), "id", ["b"]).collect()}
     assert a == b and sorted(a.values()) == list(range(len(a)))
+
+
+def test_split_ids_do_not_pass_through_the_driver(spark):
+    """A split has a row for every listing, so it is never broadcast, however small it looks."""
+    rows = spark.range(40).selectExpr("id", "if(id % 2 = 0, 'Camden', 'Barnet') AS borough")
+    labelled = features.with_split(rows, features.train_test_ids(rows))
+    assert labelled.count() == 40 and labelled.columns == ["id", "borough", "split"]
+    assert "SortMergeJoin [id" in labelled._jdf.queryExecution().executedPlan().toString()
