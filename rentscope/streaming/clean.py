@@ -57,7 +57,7 @@ def clean_micro_batch(spark: SparkSession, out_root: str, seen_root: str, broadc
 
 
 def start_clean_stream(spark: SparkSession, items_dir: str, out_root: str, state_root: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True):
+                       files_per_batch: int | None = None, available_now: bool = True):
     """Start the cleaning stream; with ``available_now`` it processes what has arrived and stops."""
     writer = (item_stream(spark, items_dir, files_per_batch).writeStream
               .foreachBatch(clean_micro_batch(spark, out_root, state_root))
