@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import os
 
+from rentscope.sources.store import current_version, read_store
 from rentscope.streaming.clean import start_clean_stream
+from rentscope.streaming.upserts import start_store_stream
 
 
 def _deliver(folder: str, files: int) -> None:
@@ -21,3 +23,10 @@ def test_small_deliveries_are_cleaned_together(spark, tmp_path):
     start_clean_stream(spark, f"{tmp_path}/items", f"{tmp_path}/out", f"{tmp_path}/seen", f"{tmp_path}/checkpoint").awaitTermination()
     seen = spark.read.parquet(f"{tmp_path}/seen")
     assert {(r.id, r.epoch) for r in seen.collect()} == {(k, 0) for k in range(5)}
+
+
+def test_small_deliveries_make_one_delta(spark, tmp_path):
+    _deliver(f"{tmp_path}/items", 5)
+    start_store_stream(spark, f"{tmp_path}/items", f"{tmp_path}/store", f"{tmp_path}/checkpoint").awaitTermination()
+    assert current_version(spark, f"{tmp_path}/store").deltas == ("delta-000000000000",)
+    assert sorted(r.id for r in read_store(spark, f"{tmp_path}/store").collect()) == [0, 1, 2, 3, 4]
