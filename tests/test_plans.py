@@ -36,6 +36,15 @@ def test_edge_table_broadcast_only_under_its_limit(spark):
     assert "broadcast" in hinted.lower() and "broadcast" not in unhinted.lower()
 
 
+def test_few_cells_are_broadcast_instead_of_many_edges(spark, monkeypatch):
+    monkeypatch.setattr(S, "FEW_POINTS_EDGE_ROWS", 3, raising=False)
+    layer = _layer(spark, [(1, [[(-0.11, 51.49), (-0.1, 51.49), (-0.1, 51.5), (-0.11, 51.5)]])])
+    cells = spark.createDataFrame([("in", 0, 0, -0.105, 51.495), ("out", 9000, 0, 3.0, 51.495)], "hex_id string, q long, r long, longitude double, latitude double")
+    assert "BuildLeft" in _plan(S.cells_meeting_polygons(cells, layer, "k"))
+    few = S.point_in_polygon(cells, layer, ["k"], "hex_id", broadcast_limit=3, few_points=True)
+    assert [tuple(r) for r in few.collect()] == [("in", 1)]
+
+
 def test_top_rents_avoids_a_global_sort(spark):
     plan = _plan(profiling.top_rents(spark, data_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan
